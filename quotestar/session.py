@@ -26,7 +26,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(master: str | None = None, app_name: str = "quotestar",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
