@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, StructField, LongType, StringType, TimestampType
 
 from quotestar.operators.sequence import neighbor
+from quotestar.session import ensure_checkpoint_dir
 
 KEY = "id"
 TIME = "request_time"
@@ -60,10 +61,20 @@ WITH states AS (
 SELECT id, name, symbol, currency,
        request_time AS valid_from,
        lead(request_time) OVER (PARTITION BY id ORDER BY request_time) AS valid_to,
-       request_time AS updated_at
+       request_time AS updated_at,
+       md5(CAST(id AS VARCHAR) || '|' || strftime(timezone('UTC', request_time), '%Y-%m-%dT%H:%M:%S.%f')) AS scd_id
 FROM changes
 """
 
+# The first snapshot run: the newest batch into an empty history.
+SNAPSHOT_LATEST_ONLY_SQL = """
+SELECT DISTINCT id, name, symbol, currency,
+       request_time AS valid_from, CAST(NULL AS TIMESTAMPTZ) AS valid_to, request_time AS updated_at,
+       md5(CAST(id AS VARCHAR) || '|' || strftime(timezone('UTC', request_time), '%Y-%m-%dT%H:%M:%S.%f')) AS scd_id
+FROM latest_prices
+WHERE id IS NOT NULL AND request_time = (SELECT max(request_time) FROM latest_prices)
+"""
+
 
 def scd_id(key: Column, valid_from: Column) -> Column:
     """Version id: MD5 of the key and the version's start."""
@@ -113,9 +124,17 @@ def _changes(states: DataFrame, seeded: Column | None = None) -> DataFrame:
     return neighbor(changes, [KEY], TIME, TIME, "valid_to", "next")
 
 
+def _frozen(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared checkpoint folder: the timeline is read by several
+    branches (windows, edge summaries, joins), and freezing it means the source is scanned
+    and aggregated once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def replay(observations: DataFrame, checks: list[str] = CHECK_COLUMNS) -> DataFrame:
     """History that a snapshot after every batch of ``observations`` would build."""
-    return _versions(_changes(batch_states(observations, checks)), checks)
+    return _versions(_changes(_frozen(batch_states(observations, checks))), checks)
 
 
 def merge(history: DataFrame, observations: DataFrame,
@@ -137,7 +156,7 @@ def merge(history: DataFrame, observations: DataFrame,
     opened = history.where(F.col("valid_to").isNull()).select(
         F.col("id").alias(KEY), F.col("valid_from").alias(TIME),
         F.struct(*[F.col(c) for c in checks]).alias("state"), F.lit(True).alias("_seed"))
-    timeline = opened.unionByName(new)
+    timeline = _frozen(opened.unionByName(new))
     merged = _versions(_changes(timeline, seeded=F.col("_seed")), checks)
     closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
     return closed.unionByName(merged.select(*HISTORY_COLUMNS))
@@ -170,3 +189,17 @@ def overlaps(history: DataFrame) -> DataFrame:
     return (flagged
             .select("id", "valid_from", F.explode(faults).alias("problem"))
             .where(F.col("problem").isNotNull()))
+
+
+# Reference SQL (DuckDB) of the faults of the backfilled history; quadratic per key, for tests.
+SCD2_OVERLAPS_SQL = f"""
+WITH h AS ({SCD2_REPLAY_SQL})
+SELECT v.id, v.valid_from, 'two_open' AS problem FROM h v
+WHERE v.valid_to IS NULL AND (SELECT count(*) FROM h u WHERE u.id = v.id AND u.valid_to IS NULL) > 1
+UNION ALL
+SELECT v.id, v.valid_from, 'overlap' FROM h v
+WHERE EXISTS (SELECT 1 FROM h u WHERE u.id = v.id AND u.scd_id <> v.scd_id AND u.valid_from >= v.valid_from
+                AND (v.valid_to IS NULL OR u.valid_from < v.valid_to))
+UNION ALL
+SELECT v.id, v.valid_from, 'empty' FROM h v WHERE v.valid_to IS NOT NULL AND v.valid_to <= v.valid_from
+"""

@@ -41,9 +41,10 @@ def neighbor(df: DataFrame, keys: list[str], order: str, value: str, out: str,
               .withColumn(edge, shift(F.col(order)).over(inner).isNull()))
 
     # One row per (key, bucket): the value at the bucket's far edge, then shifted by bucket.
+    # Grouping the windowed rows on the window's own partitioning needs no new shuffle,
+    # and the main branch and this one share that exchange, so the input is read once.
     pick = F.max_by if direction == "prev" else F.min_by
-    summary = df.withColumn(b, bucket(F.col(order))).groupBy(*keys, b).agg(
-        pick(F.col(value), F.col(order)).alias("_seq_edge_value"))
+    summary = staged.groupBy(*keys, b).agg(pick(F.col(value), F.col(order)).alias("_seq_edge_value"))
     outer = Window.partitionBy(*keys).orderBy(b)
     summary = summary.select(*keys, b, shift(F.col("_seq_edge_value")).over(outer).alias(carry))
 
