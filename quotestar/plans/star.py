@@ -220,3 +220,28 @@ def run_build_star(spark, tables_dir):
     out = session.new_work_dir(spark, "build_star")
     tables = build_star(spark, table_path(tables_dir, "latest_prices"), table_path(tables_dir, "holidays"), out)
     return lake.read_latest(spark, tables.fct_price)
+
+
+def hourly_cycle(spark: SparkSession, payloads: DataFrame, prices_path: str, holidays_path: str,
+                 out_root: str) -> StarTables:
+    """The full hourly cycle: ingest landed listings into the price table, then rebuild the star.
+
+    Rejected payloads add no rows and are listed under ``<out_root>/ingest/rejects``.
+    """
+    from quotestar.plans.ingest import IngestFolders, ingest_payloads
+
+    ingest_payloads(payloads, prices_path, IngestFolders(f"{out_root}/ingest"))
+    return build_star(spark, prices_path, holidays_path, f"{out_root}/star")
+
+
+def materialize(df: DataFrame, table_root: str) -> DataFrame:
+    """Store ``df`` as the new full content of the table at ``table_root`` and read it back."""
+    return _stored(df, table_root)
+
+
+def run_materialize_table(spark, tables_dir):
+    """Store dim_currency, store it again from the same input, and read the table back."""
+    root = f"{session.new_work_dir(spark, 'materialize_table')}/dim_currency"
+    prices = _prices(spark, tables_dir)
+    materialize(marts.dim_currency(prices), root)
+    return materialize(marts.dim_currency(prices), root)
