@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotestar import session
 from quotestar.schemas import PRICE_COLUMNS
 from quotestar.sources import lake, lake_files, listings
-from quotestar.sources.tables import read_table
+from quotestar.sources.tables import read_table, spread
 
 
 @dataclass
@@ -62,7 +62,7 @@ def ingest_payloads(payloads: DataFrame, prices_path: str, folders: IngestFolder
     the rejects with its reason). The price append is one Spark job, so a failure leaves
     the table as it was.
     """
-    decoded = listings.decode(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = listings.decode(spread(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if archive:
             lake_files.write_archive(decoded, folders.archive)
@@ -81,7 +81,7 @@ def ingest_payloads(payloads: DataFrame, prices_path: str, folders: IngestFolder
 def quarantine_load(payloads: DataFrame, prices_path: str, quarantine_path: str) -> None:
     """Lenient load: rows whose id or quote time cannot be typed go to a quarantine folder
     with their text; every other row of a payload with usable quotes is appended."""
-    decoded = listings.decode(payloads)
+    decoded = listings.decode(spread(payloads))
     text = listings.text_rows(decoded.where(listings.quotes_usable(decoded)))
     text = text.withColumn("reason", listings.untypable(text)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -96,7 +96,7 @@ def quarantine_load(payloads: DataFrame, prices_path: str, quarantine_path: str)
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    return listings.decode(read_table(spark, tables_dir, "listing_payloads"))
+    return listings.decode(spread(read_table(spark, tables_dir, "listing_payloads")))
 
 
 def run_listing_scan(spark, tables_dir):

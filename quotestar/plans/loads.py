@@ -17,7 +17,7 @@ from quotestar import session
 from quotestar.plans.ingest import read_prices, with_request_date
 from quotestar.schemas import PRICE_COLUMNS
 from quotestar.sources import csv_files, lake
-from quotestar.sources.tables import read_table
+from quotestar.sources.tables import read_table, spread
 
 
 def load_csv_files(exports: DataFrame, prices_path: str, rejects_path: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def idempotent_load(exports: DataFrame, prices_path: str) -> DataFrame:
 
 def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    return read_table(spark, tables_dir, "csv_exports")
+    return spread(read_table(spark, tables_dir, "csv_exports"))
 
 
 def run_csv_typed_load(spark, tables_dir):

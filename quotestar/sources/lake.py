@@ -92,8 +92,13 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path``, creating it when absent."""
-    writer = df.write.mode("append")
+    """Append ``df`` to the Parquet table at ``path``, creating it when absent.
+
+    With partition columns, rows are first rebalanced on them: each partition value is
+    written by a few tasks instead of every task writing a small file for every value, and
+    adaptive execution splits a value too large for one task (a hot day) into several.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

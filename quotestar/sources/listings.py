@@ -104,9 +104,21 @@ def payload_rejects(decoded: DataFrame) -> DataFrame:
 
 # ---- Unnesting -----------------------------------------------------------------------------
 
+def _coins(decoded: DataFrame, *keep: str, elements: Column | None = None) -> DataFrame:
+    """One row per coin: ``pos`` (0-based) and ``x`` = struct(e, q).
+
+    The outer generator plus a filter afterwards keeps the optimizer from adding a
+    ``size(elements) > 0`` filter below the generator, which would parse every payload a
+    second time.
+    """
+    source = F.col("elements") if elements is None else elements
+    rows = decoded.select(*keep, F.posexplode_outer(source).alias("pos", "x"))
+    return rows.where(F.col("pos").isNotNull())
+
+
 def flatten_coins(decoded: DataFrame) -> DataFrame:
     """One row per listed coin with its 1-based position and number of quote entries."""
-    coins = decoded.select("payload_id", "request_time", F.posexplode("elements").alias("pos", "x"))
+    coins = _coins(decoded, "payload_id", "request_time")
     n_quotes = F.when(F.col("x.q").isNotNull(), F.size("x.q"))
     return coins.select(
         "payload_id", "request_time",
@@ -118,7 +130,7 @@ def flatten_coins(decoded: DataFrame) -> DataFrame:
 
 def _coin_quotes(decoded: DataFrame, *extra: str) -> DataFrame:
     """(payload, element, quote entry) rows; an empty, absent or null quote gives none."""
-    coins = decoded.select("payload_id", *extra, F.posexplode("elements").alias("pos", "x"))
+    coins = _coins(decoded, "payload_id", *extra)
     return coins.select(
         "payload_id", *extra, (F.col("pos") + 1).cast("int").alias("position"),
         F.col("x.e").alias("e"), F.explode("x.q").alias("currency", "entry"))
@@ -141,7 +153,7 @@ def flatten_quotes_outer(decoded: DataFrame) -> DataFrame:
     placeholder = F.array(F.struct(
         F.lit(NA).alias("currency"),
         F.create_map(F.lit("price"), F.lit(NA), F.lit("market_cap"), F.lit(NA)).alias("entry")))
-    coins = decoded.select("payload_id", F.posexplode("elements").alias("pos", "x"))
+    coins = _coins(decoded, "payload_id")
     entries = F.when(F.coalesce(F.size("x.q"), F.lit(0)) > 0,
                      F.transform(F.map_entries("x.q"),
                                  lambda kv: F.struct(kv["key"].alias("currency"), kv["value"].alias("entry"))))
@@ -184,7 +196,7 @@ def default_absent_fields(decoded: DataFrame) -> DataFrame:
 
 def listing_top_n(decoded: DataFrame, n: int = 400, currency: str = "USD") -> DataFrame:
     """The first ``n`` coins of each listing (payload order) that are quoted in ``currency``."""
-    coins = decoded.select("payload_id", F.posexplode(F.slice("elements", 1, n)).alias("pos", "x"))
+    coins = _coins(decoded, "payload_id", elements=F.slice("elements", 1, n))
     return (coins.where(_has(F.col("x.q"), currency))
             .select("payload_id", (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("x.e")["id"].try_cast("long").alias("id"),

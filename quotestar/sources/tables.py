@@ -48,3 +48,16 @@ def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_tri
 def _is_directory(spark: SparkSession, path: str) -> bool:
     from quotestar.sources.lake import is_directory
     return is_directory(spark, path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Parsing whole documents (JSON listings, CSV files, HTML pages) costs far more CPU than
+    reading them. A large table arrives in many splits and is left as it is; a table that
+    arrives in fewer splits than there are cores is redistributed round-robin first.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -45,7 +45,7 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
 
 
 def test_history_matches_reference_sql(spark, sf01):
-    history = scd2.replay(star.run_source_scan(spark, sf01)).drop("scd_id")
+    history = scd2.replay(star.run_source_scan(spark, sf01))
     assert_same(history, sf01, scd2.SCD2_REPLAY_SQL)
 
 
