@@ -326,3 +326,42 @@ def orphan_facts(fact: DataFrame) -> DataFrame:
     date = F.col("latest_prices_datetime").isNull()
     missing = F.when(coin & date, "both").when(coin, "coin").otherwise("date")
     return fact.where(coin | date).withColumn("missing", missing)
+
+
+# ---- Point-in-time fact --------------------------------------------------------------------
+
+FCT_PRICE_AS_OF_SQL = f"""
+WITH history AS ({SCD2_REPLAY_SQL}),
+     versions AS (SELECT CAST(row_number() OVER (ORDER BY id, valid_from) AS BIGINT) AS vid, id, valid_from, valid_to
+                  FROM history),
+     dim_currency AS ({DIM_CURRENCY_SQL})
+SELECT v.vid AS coin_detail_id, p.request_time, p.price_updated_time AS latest_prices_datetime,
+       c.id AS currency_id, p.price, p.market_cap
+FROM latest_prices p
+LEFT JOIN versions v ON v.id = p.id AND p.request_time >= v.valid_from
+                    AND (v.valid_to IS NULL OR p.request_time < v.valid_to)
+LEFT JOIN dim_currency c ON c.currency = p.currency
+"""
+
+
+def fct_price_as_of(prices: DataFrame, history: DataFrame, dim_currency_df: DataFrame) -> DataFrame:
+    """Each price row keyed to the coin version valid at its request time.
+
+    Versions are numbered exactly as :func:`dim_coins` numbers them, so ``coin_detail_id``
+    points into that dimension. Unlike :func:`fct_price` there is one row per price row:
+    validity decides the version, so shared (coin_id, name, symbol) keys and doubled
+    holidays do not repeat rows. The versions are broadcast after a size check; a larger
+    history falls back to a shuffled join on the coin id whose hot partitions adaptive
+    execution splits.
+    """
+    numbered = number_rows(history.select(F.col("id").alias("coin_id"), "valid_from", "valid_to"),
+                           ["coin_id", "valid_from"])
+    v = bounded_broadcast(numbered.select(
+        F.col("id").alias("coin_detail_id"), F.col("coin_id").alias("_v_id"),
+        F.col("valid_from").alias("_v_from"), F.col("valid_to").alias("_v_to")))
+    valid = ((prices["id"] == v["_v_id"]) & (prices["request_time"] >= v["_v_from"])
+             & (v["_v_to"].isNull() | (prices["request_time"] < v["_v_to"])))
+    keyed = _currency_lookup(prices.join(v, valid, "left"), dim_currency_df)
+    return keyed.select("coin_detail_id", "request_time",
+                        F.col("price_updated_time").alias("latest_prices_datetime"),
+                        "currency_id", "price", "market_cap")

@@ -245,3 +245,8 @@ def run_materialize_table(spark, tables_dir):
     prices = _prices(spark, tables_dir)
     materialize(marts.dim_currency(prices), root)
     return materialize(marts.dim_currency(prices), root)
+
+
+def run_fct_price_as_of(spark, tables_dir):
+    prices = _prices(spark, tables_dir)
+    return marts.fct_price_as_of(prices, scd2.replay(prices), marts.dim_currency(prices))

@@ -94,3 +94,10 @@ def test_golden_fact_and_variants(spark, prices):
     only_latest = marts.fct_price(staging.stg_price(prices), once, currency, holidays)
     assert only_latest.count() == 8
     assert only_latest.where(F.col("coin_detail_id").isNull() & (F.col("price") == "0.5")).count() == 1
+
+
+def test_point_in_time_fact_has_one_row_per_price_row(spark, prices):
+    fact = marts.fct_price_as_of(prices, scd2.replay(prices), marts.dim_currency(prices))
+    keys = spark_rows(fact.select("coin_detail_id", "request_time", "price"))
+    assert sum(keys.values()) == len(golden.PRICE_ROWS)
+    assert keys[(3, golden.T2, "0.5")] == 1 and keys[(4, golden.T3, "0.75")] == 1 and keys[(6, golden.T3, "35.25")] == 1

@@ -30,6 +30,7 @@ CASES = [
     ("holiday_flag", star.run_holiday_flag, marts.HOLIDAY_FLAG_SQL),
     ("holiday_name", star.run_holiday_name, marts.HOLIDAY_NAME_SQL),
     ("fct_price", star.run_fct_price, marts.FCT_PRICE_SQL),
+    ("fct_price_as_of", star.run_fct_price_as_of, marts.FCT_PRICE_AS_OF_SQL),
     ("join_coin_key", star.run_join_coin_key, marts.JOIN_COIN_KEY_SQL),
     ("join_date_key", star.run_join_date_key, marts.JOIN_DATE_KEY_SQL),
     ("join_currency_key", star.run_join_currency_key, marts.JOIN_CURRENCY_KEY_SQL),
