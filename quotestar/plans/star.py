@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestar import session
 from quotestar.operators import scd2
 from quotestar.plans import marts, staging
+from quotestar.schemas import PRICE_COLUMNS
 from quotestar.sources import lake
 from quotestar.sources.tables import read_table, table_path
 
@@ -84,7 +85,7 @@ def _holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_source_scan(spark, tables_dir):
-    return _prices(spark, tables_dir)
+    return _prices(spark, tables_dir).select(*PRICE_COLUMNS)
 
 
 def run_stg_price(spark, tables_dir):

@@ -17,12 +17,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a declared table; its columns come back in the declared order and types."""
+    """Read a declared table; its columns come back in the declared order and types.
+
+    Partition columns of a partitioned table (``request_date`` of the price table) follow
+    the declared ones, so filters on them still prune directories.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
         return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    declared = [f.name for f in schema.fields]
+    extra = [c for c in df.columns if c not in declared]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], *extra)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -48,3 +48,12 @@ def test_dense_numbering_over_many_partitions(spark):
     numbered = number_rows(df, ["k"], partitions=7).collect()
     expected = sorted(set(values), key=lambda v: (v is not None, v if v is not None else 0))
     assert sorted((r.id, r.k) for r in numbered) == list(enumerate(expected, start=1))
+
+
+def test_partitioned_price_table_keeps_pruning_through_the_job(spark):
+    root = new_work_dir(spark, "test_partitioned_tables")
+    prices = with_request_date(spark.createDataFrame(golden.PRICE_ROWS, LATEST_PRICES))
+    prices.write.partitionBy("request_date").parquet(f"{root}/latest_prices.parquet")
+    df = star.run_latest_batch(spark, root)
+    assert "PartitionFilters: [isnotnull(request_date" in _plan(df)
+    assert star.run_source_scan(spark, root).columns == [f.name for f in LATEST_PRICES.fields]
