@@ -55,6 +55,3 @@ TABLE_SCHEMAS = {
     "csv_exports": CSV_EXPORTS,
     "holiday_pages": HOLIDAY_PAGES,
 }
-
-# Columns of the type-2 coin history.
-HISTORY_COLUMNS = ["id", "name", "symbol", "currency", "valid_from", "valid_to", "updated_at", "scd_id"]

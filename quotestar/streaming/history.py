@@ -29,12 +29,9 @@ from quotestar.plans import marts, staging
 from quotestar.plans.history import HistoryStore
 from quotestar.schemas import LATEST_PRICES, PRICE_COLUMNS
 from quotestar.sources import lake
-from quotestar.sources.tables import read_table, stream_table, table_path
+from quotestar.sources.tables import stream_table, table_path
 from quotestar.streaming.ingest import BatchFunction
 
-_OBSERVATION_COLUMNS = ["id", "request_time", *scd2.CHECK_COLUMNS]
-
-
 @dataclass
 class HistoryStreamFolders:
     root: str
