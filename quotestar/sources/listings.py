@@ -255,3 +255,18 @@ def csv_documents(decoded: DataFrame) -> DataFrame:
     lines = F.flatten(F.transform(F.col("elements"), lines_of))
     body = F.concat(F.array_join(F.concat(F.array(F.lit(CSV_HEADER)), lines), "\r\n"), F.lit("\r\n"))
     return usable.select("payload_id", "request_time", body.alias("csv"))
+
+
+def read_landed_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
+    """Landed response files as payload rows: one row per file, whole text as ``payload``.
+
+    ``payload_id`` is a 64-bit hash of the file path, ``landed_at`` the file's modification
+    time. The rows have the shape of the landed payloads table, so every job here applies.
+    """
+    files = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("payload"),
+    )
