@@ -270,3 +270,18 @@ def read_landed_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("payload"),
     )
+
+
+def stream_landed_files(spark, folder: str, glob: str = "*.json", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly landed response files as a stream of payload rows (see :func:`read_landed_files`)."""
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(folder)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("payload"),
+    )

@@ -41,3 +41,16 @@ def test_archive_and_csv_files_round_trip(spark):
     files = csv_files.read_export_files(spark, f"{root}/csv", glob="*.txt")
     typed = csv_files.typed_rows(csv_files.parse_files(files))
     assert spark_rows(typed) == Counter(golden.PRICE_ROWS)
+
+
+def test_stream_of_landed_files(spark):
+    from quotestar.streaming import ingest as stream_ingest
+    root = _local(new_work_dir(spark, "test_landed_stream"))
+    os.makedirs(f"{root}/landing")
+    for i, doc in enumerate(golden.PAYLOADS):
+        with open(f"{root}/landing/listing-{i}.json", "w", encoding="utf-8") as fh:
+            fh.write(doc)
+    folders = stream_ingest.StreamFolders(f"{root}/stream")
+    source = listings.stream_landed_files(spark, f"{root}/landing", max_files_per_trigger=1)
+    stream_ingest.start_ingest(source, folders).awaitTermination()
+    assert spark_rows(stream_ingest.read_rows(spark, folders)) == Counter(golden.PRICE_ROWS)
