@@ -46,13 +46,18 @@ class HistoryStore:
         return n, history, applied
 
     def commit(self, history: DataFrame, applied_through: dt.datetime | None, number: int | None = None) -> int:
-        """Store a new state; ``number`` defaults to one past the newest version."""
+        """Store a new state and return its number.
+
+        Without ``number`` the state gets a fresh one past every folder. A stream passes its
+        batch number, and a replayed batch rewrites that state.
+        """
         spark = history.sparkSession
+        replace = number is not None
         if number is None:
-            numbers = lake.committed_versions(spark, self.applied)
-            number = (numbers[-1] + 1) if numbers else 1
-        lake.write_version(history.select(*scd2.HISTORY_COLUMNS), self.versions, number)
-        lake.write_version(spark.createDataFrame([(applied_through,)], APPLIED_SCHEMA), self.applied, number)
+            number = lake.next_version(spark, self.versions, self.applied)
+        lake.write_version(history.select(*scd2.HISTORY_COLUMNS), self.versions, number, replace=replace)
+        lake.write_version(spark.createDataFrame([(applied_through,)], APPLIED_SCHEMA), self.applied, number,
+                           replace=replace)
         return number
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -61,19 +61,29 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, versions[-1]) if versions else None
 
 
-def write_version(df: DataFrame, root: str, number: int | None = None, partition_by: list[str] | None = None) -> str:
+def next_version(spark: SparkSession, *roots: str) -> int:
+    """One past every version folder under ``roots``, committed or not."""
+    taken = [0]
+    for root in roots:
+        for name in list_names(spark, root):
+            if name.startswith(_VERSION_PREFIX) and name[len(_VERSION_PREFIX):].isdigit():
+                taken.append(int(name[len(_VERSION_PREFIX):]))
+    return max(taken) + 1
+
+
+def write_version(df: DataFrame, root: str, number: int | None = None, partition_by: list[str] | None = None,
+                  replace: bool = False) -> str:
     """Write ``df`` as a new version of the table at ``root`` and return its folder.
 
-    ``number`` names the version explicitly (a stream uses its batch id, so a replayed
-    batch rewrites the same version); by default it is one more than the newest folder.
+    By default the version gets a fresh number and the write refuses to replace anything.
+    A stream names versions by batch id and passes ``replace=True``, so a replayed batch
+    rewrites its own version.
     """
     spark = df.sparkSession
     if number is None:
-        names = [n for n in list_names(spark, root) if n.startswith(_VERSION_PREFIX)]
-        taken = [int(n[len(_VERSION_PREFIX):]) for n in names if n[len(_VERSION_PREFIX):].isdigit()]
-        number = (max(taken) + 1) if taken else 1
+        number = next_version(spark, root)
     path = version_path(root, number)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

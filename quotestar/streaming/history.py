@@ -112,13 +112,13 @@ def apply_star_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamFold
     holidays = spark.read.parquet(holidays_path)
     number = batch_id + 1
     history = folders.store.read(spark)
-    lake.write_version(marts.dim_coins(history), f"{folders.star}/dim_coins", number)
-    lake.write_version(marts.dim_currency(prices), f"{folders.star}/dim_currency", number)
-    lake.write_version(marts.dim_date(prices, holidays), f"{folders.star}/dim_date", number)
+    lake.write_version(marts.dim_coins(history), f"{folders.star}/dim_coins", number, replace=True)
+    lake.write_version(marts.dim_currency(prices), f"{folders.star}/dim_currency", number, replace=True)
+    lake.write_version(marts.dim_date(prices, holidays), f"{folders.star}/dim_date", number, replace=True)
     coins = spark.read.parquet(lake.version_path(f"{folders.star}/dim_coins", number))
     currency = spark.read.parquet(lake.version_path(f"{folders.star}/dim_currency", number))
     fact = marts.fct_price(staging.stg_price(prices), coins, currency, holidays)
-    lake.write_version(fact, fact_root, number)
+    lake.write_version(fact, fact_root, number, replace=True)
 
 
 def start_star(prices: DataFrame, folders: HistoryStreamFolders, holidays_path: str) -> StreamingQuery:
