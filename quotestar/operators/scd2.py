@@ -203,3 +203,31 @@ WHERE EXISTS (SELECT 1 FROM h u WHERE u.id = v.id AND u.scd_id <> v.scd_id AND u
 UNION ALL
 SELECT v.id, v.valid_from, 'empty' FROM h v WHERE v.valid_to IS NOT NULL AND v.valid_to <= v.valid_from
 """
+
+
+# Reference SQL (DuckDB): the attribute changes recorded by the backfilled history.
+HISTORY_CHANGES_SQL = f"""
+WITH h AS ({SCD2_REPLAY_SQL}),
+     p AS (SELECT *, lag(name) OVER w AS old_name, lag(symbol) OVER w AS old_symbol,
+                     lag(currency) OVER w AS old_currency, lag(valid_from) OVER w AS prev_from
+           FROM h WINDOW w AS (PARTITION BY id ORDER BY valid_from))
+SELECT id, valid_from AS changed_at, old_name, name AS new_name, old_symbol, symbol AS new_symbol,
+       old_currency, currency AS new_currency
+FROM p WHERE prev_from IS NOT NULL
+"""
+
+
+def changes(history: DataFrame) -> DataFrame:
+    """One row per attribute change: the key, when it changed, and old and new values.
+
+    Each version after a key's first is compared with the version before it (skew-safe
+    ``lag`` by day), so a key with many versions is not gathered into one task.
+    """
+    versions = history.select("id", "valid_from", F.struct(*[F.col(c) for c in CHECK_COLUMNS]).alias("state"))
+    marked = neighbor(versions, ["id"], "valid_from", "state", "_old", "prev")
+    return marked.where(F.col("_old").isNotNull()).select(
+        "id", F.col("valid_from").alias("changed_at"),
+        F.col("_old.name").alias("old_name"), F.col("state.name").alias("new_name"),
+        F.col("_old.symbol").alias("old_symbol"), F.col("state.symbol").alias("new_symbol"),
+        F.col("_old.currency").alias("old_currency"), F.col("state.currency").alias("new_currency"),
+    )

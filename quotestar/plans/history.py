@@ -150,3 +150,7 @@ def run_snapshot_latest_only(spark, tables_dir):
 
 def run_scd2_overlaps(spark, tables_dir):
     return scd2.overlaps(scd2.replay(_prices(spark, tables_dir)))
+
+
+def run_history_changes(spark, tables_dir):
+    return scd2.changes(scd2.replay(_prices(spark, tables_dir)))

@@ -101,3 +101,12 @@ def test_point_in_time_fact_has_one_row_per_price_row(spark, prices):
     keys = spark_rows(fact.select("coin_detail_id", "request_time", "price"))
     assert sum(keys.values()) == len(golden.PRICE_ROWS)
     assert keys[(3, golden.T2, "0.5")] == 1 and keys[(4, golden.T3, "0.75")] == 1 and keys[(6, golden.T3, "35.25")] == 1
+
+
+def test_changes_of_the_golden_history(prices):
+    got = spark_rows(scd2.changes(scd2.replay(prices)))
+    assert got == Counter({
+        (2, golden.T2, "Beta", "Beta Two", "BET", "BT2", "USD", "USD"): 1,
+        (2, golden.T3, "Beta Two", "Beta", "BT2", "BET", "USD", "USD"): 1,
+        (3, golden.T3, "Gamma", "Gamma", "GAM", "GAM", "USD", "THB"): 1,
+    })

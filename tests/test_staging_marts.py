@@ -50,5 +50,10 @@ def test_history_matches_reference_sql(spark, sf01):
     assert_same(history, sf01, scd2.SCD2_REPLAY_SQL)
 
 
+def test_history_changes_match_reference_sql(spark, sf01):
+    from quotestar.plans import history
+    assert_same(history.run_history_changes(spark, sf01), sf01, scd2.HISTORY_CHANGES_SQL)
+
+
 def test_build_star_stores_the_fact(spark, sf001):
     assert_same(star.run_build_star(spark, sf001), sf001, marts.FCT_PRICE_SQL)
