@@ -29,6 +29,40 @@ CSV_HEADER = "request_time,id,name,symbol,currency,price,market_cap,price_update
 
 REJECT_REASONS = ["no_timestamp", "no_data", "bad_quote", "no_id", "no_quote_time"]
 
+# Reference SQL (DuckDB, its own JSON functions) for the envelope-level queries.
+LISTING_SCAN_SQL = """
+SELECT payload_id,
+       CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ) AS request_time,
+       CAST(json_extract_string(payload, '$.status.error_code') AS INTEGER) AS error_code,
+       CASE WHEN json_type(payload, '$.data') = 'ARRAY'
+            THEN CAST(json_array_length(payload, '$.data') AS INTEGER) END AS n_entries
+FROM listing_payloads
+"""
+
+BATCH_NAME_SQL = """
+SELECT payload_id,
+       'crypto-prices-' || strftime(timezone('UTC', CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ)),
+                                    '%Y-%m-%d-%H%M%S') AS batch
+FROM listing_payloads
+"""
+
+FLATTEN_COINS_SQL = """
+WITH d AS (
+    SELECT payload_id,
+           CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ) AS request_time,
+           CASE WHEN json_type(payload, '$.data') = 'ARRAY' THEN json_extract(payload, '$.data[*]') END AS elems
+    FROM listing_payloads
+), e AS (
+    SELECT payload_id, request_time, unnest(elems) AS elem, unnest(generate_series(1, len(elems))) AS position
+    FROM d WHERE elems IS NOT NULL
+)
+SELECT payload_id, request_time, CAST(position AS INTEGER) AS position,
+       CAST(json_extract_string(elem, '$.id') AS BIGINT) AS id,
+       CASE WHEN json_type(elem, '$.quote') = 'OBJECT'
+            THEN CAST(len(json_keys(elem, '$.quote')) AS INTEGER) END AS n_quotes
+FROM e
+"""
+
 
 def decode(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the decoded envelope to each payload row.

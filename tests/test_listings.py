@@ -137,3 +137,13 @@ def test_matches_brute_force(spark, data_root, folder):
     decoded = listings.decode(payloads)
     assert spark_rows(listings.payload_rejects(decoded)) == want_rejects
     assert spark_rows(listings.price_rows(decoded)) == want_rows
+
+
+@pytest.mark.parametrize("name,sql", [("listing_scan", listings.LISTING_SCAN_SQL), ("batch_name", listings.BATCH_NAME_SQL),
+                                      ("flatten_coins", listings.FLATTEN_COINS_SQL)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_envelope_matches_reference_sql(spark, data_root, folder, name, sql):
+    from quotestar.plans import ingest
+    from tests.oracle import assert_same
+    tables = os.path.join(data_root, folder)
+    assert_same(getattr(ingest, f"run_{name}")(spark, tables), tables, sql)
