@@ -63,6 +63,39 @@ SELECT payload_id, request_time, CAST(position AS INTEGER) AS position,
 FROM e
 """
 
+PAYLOAD_REJECTS_SQL = """
+WITH d AS (
+    SELECT payload_id,
+           TRY_CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ) AS request_time,
+           json_type(payload, '$.data') AS data_type,
+           CASE WHEN json_type(payload, '$.data') = 'ARRAY' THEN json_extract(payload, '$.data[*]') END AS elems
+    FROM listing_payloads
+), e AS (
+    SELECT payload_id, unnest(elems) AS elem FROM d WHERE elems IS NOT NULL AND len(elems) > 0
+), q AS (
+    SELECT payload_id, elem,
+           json_type(elem, '$.quote') = 'OBJECT' AS quote_object,
+           CASE WHEN json_type(elem, '$.quote') = 'OBJECT' THEN json_extract(elem, '$.quote.*') END AS entries
+    FROM e
+), per_payload AS (
+    SELECT payload_id,
+           bool_or(NOT coalesce(quote_object, false)
+                   OR list_bool_or(list_transform(entries, lambda v: json_type(v) <> 'OBJECT'))) AS bad_quote,
+           bool_or(json_extract(elem, '$.id') IS NULL) AS no_id,
+           bool_or(list_bool_or(list_transform(entries, lambda v: json_extract(v, '$.last_updated') IS NULL))) AS no_quote_time
+    FROM q GROUP BY payload_id
+)
+SELECT payload_id, reason FROM (
+    SELECT d.payload_id,
+           CASE WHEN d.request_time IS NULL THEN 'no_timestamp'
+                WHEN d.data_type IS DISTINCT FROM 'ARRAY' THEN 'no_data'
+                WHEN p.bad_quote THEN 'bad_quote'
+                WHEN p.no_id THEN 'no_id'
+                WHEN p.no_quote_time THEN 'no_quote_time' END AS reason
+    FROM d LEFT JOIN per_payload p USING (payload_id)
+) WHERE reason IS NOT NULL
+"""
+
 
 def decode(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the decoded envelope to each payload row.

@@ -140,7 +140,8 @@ def test_matches_brute_force(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("name,sql", [("listing_scan", listings.LISTING_SCAN_SQL), ("batch_name", listings.BATCH_NAME_SQL),
-                                      ("flatten_coins", listings.FLATTEN_COINS_SQL)])
+                                      ("flatten_coins", listings.FLATTEN_COINS_SQL),
+                                      ("payload_rejects", listings.PAYLOAD_REJECTS_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_envelope_matches_reference_sql(spark, data_root, folder, name, sql):
     from quotestar.plans import ingest
