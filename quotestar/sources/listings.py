@@ -96,6 +96,74 @@ SELECT payload_id, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
+# The coins and quote entries of every payload, read by DuckDB's JSON functions after the
+# same money quoting (DuckDB also re-spells numbers it parses).
+_QUOTE_ENTRIES_SQL = r"""
+WITH d AS (
+    SELECT payload_id,
+           json_extract_string(payload, '$.status.timestamp') AS ts_text,
+           TRY_CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ) AS request_time,
+           CASE WHEN json_type(payload, '$.data') = 'ARRAY'
+                THEN json_extract(regexp_replace(payload, '("(?:price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
+                                  '$.data[*]') END AS elems
+    FROM listing_payloads
+), e AS (
+    SELECT payload_id, ts_text, request_time, unnest(elems) AS elem, unnest(generate_series(1, len(elems))) AS position
+    FROM d WHERE elems IS NOT NULL AND len(elems) > 0
+), k AS (
+    SELECT *, json_keys(elem, '$.quote') AS currencies FROM e WHERE json_type(elem, '$.quote') = 'OBJECT'
+)
+SELECT payload_id, ts_text, request_time, position, elem, currency, json_extract(elem, '/quote/' || currency) AS entry
+FROM (SELECT *, unnest(currencies) AS currency FROM k WHERE len(currencies) > 0)
+"""
+
+
+def _na_field(obj: str, key: str) -> str:
+    return (f"CASE WHEN json_type({obj}) IS DISTINCT FROM 'OBJECT' THEN NULL "
+            f"WHEN json_extract({obj}, '$.{key}') IS NULL THEN 'N/A' "
+            f"ELSE nullif(json_extract_string({obj}, '$.{key}'), '') END")
+
+
+FLATTEN_QUOTES_SQL = f"""
+SELECT payload_id, CAST(position AS INTEGER) AS position, currency,
+       json_extract_string(entry, '$.price') AS price, json_extract_string(entry, '$.market_cap') AS market_cap,
+       json_extract_string(entry, '$.last_updated') AS quote_time
+FROM ({_QUOTE_ENTRIES_SQL})
+"""
+
+DEFAULT_ABSENT_FIELDS_SQL = f"""
+SELECT payload_id, CAST(position AS INTEGER) AS position, currency,
+       {_na_field('elem', 'id')} AS id, {_na_field('elem', 'name')} AS name, {_na_field('elem', 'symbol')} AS symbol,
+       {_na_field('entry', 'price')} AS price, {_na_field('entry', 'market_cap')} AS market_cap,
+       {_na_field('entry', 'last_updated')} AS quote_time, json_extract_string(elem, '$.last_updated') AS coin_time
+FROM ({_QUOTE_ENTRIES_SQL})
+"""
+
+LISTING_TOP_N_SQL = f"""
+SELECT payload_id, CAST(position AS INTEGER) AS position,
+       TRY_CAST(json_extract_string(elem, '$.id') AS BIGINT) AS id, json_extract_string(entry, '$.price') AS price
+FROM ({_QUOTE_ENTRIES_SQL})
+WHERE position <= 400 AND currency = 'USD'
+"""
+
+PRICE_INGEST_SQL = f"""
+SELECT request_time, TRY_CAST(json_extract_string(elem, '$.id') AS BIGINT) AS id,
+       {_na_field('elem', 'name')} AS name, {_na_field('elem', 'symbol')} AS symbol, currency,
+       {_na_field('entry', 'price')} AS price, {_na_field('entry', 'market_cap')} AS market_cap,
+       TRY_CAST(json_extract_string(entry, '$.last_updated') AS TIMESTAMPTZ) AS price_updated_time,
+       TRY_CAST(json_extract_string(elem, '$.last_updated') AS TIMESTAMPTZ) AS coin_updated_time
+FROM ({_QUOTE_ENTRIES_SQL})
+WHERE payload_id NOT IN (SELECT payload_id FROM ({PAYLOAD_REJECTS_SQL}))
+"""
+
+RAW_ARCHIVE_SQL = """
+SELECT 'crypto-prices-' || strftime(timezone('UTC', TRY_CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ)),
+                                    '%Y-%m-%d-%H%M%S') AS batch,
+       payload
+FROM listing_payloads
+WHERE TRY_CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ) IS NOT NULL
+"""
+
 
 def decode(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the decoded envelope to each payload row.

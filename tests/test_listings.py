@@ -141,7 +141,12 @@ def test_matches_brute_force(spark, data_root, folder):
 
 @pytest.mark.parametrize("name,sql", [("listing_scan", listings.LISTING_SCAN_SQL), ("batch_name", listings.BATCH_NAME_SQL),
                                       ("flatten_coins", listings.FLATTEN_COINS_SQL),
-                                      ("payload_rejects", listings.PAYLOAD_REJECTS_SQL)])
+                                      ("payload_rejects", listings.PAYLOAD_REJECTS_SQL),
+                                      ("flatten_quotes", listings.FLATTEN_QUOTES_SQL),
+                                      ("default_absent_fields", listings.DEFAULT_ABSENT_FIELDS_SQL),
+                                      ("listing_top_n", listings.LISTING_TOP_N_SQL),
+                                      ("raw_archive", listings.RAW_ARCHIVE_SQL),
+                                      ("price_ingest", listings.PRICE_INGEST_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_envelope_matches_reference_sql(spark, data_root, folder, name, sql):
     from quotestar.plans import ingest
