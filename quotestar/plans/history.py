@@ -23,6 +23,20 @@ from quotestar.sources.tables import read_table
 APPLIED_SCHEMA = StructType([StructField("applied_through", TimestampType())])
 
 
+def _scd2_snapshot_sql() -> str:
+    later = (f"SELECT * FROM ({listings.PRICE_INGEST_SQL}) "
+             "WHERE request_time > (SELECT max(request_time) FROM latest_prices)")
+    grown = ("SELECT request_time, id, name, symbol, currency FROM latest_prices UNION ALL "
+             f"SELECT request_time, id, name, symbol, currency FROM ({later})")
+    replay = scd2.SCD2_REPLAY_SQL.strip()
+    return f"WITH grown_prices AS ({grown}), " + replay[len("WITH "):].replace("latest_prices", "grown_prices")
+
+
+# Reference SQL (DuckDB): the backfill over the price table plus the landed batches newer
+# than its last request time (older ones change nothing).
+SCD2_SNAPSHOT_SQL = _scd2_snapshot_sql()
+
+
 @dataclass
 class HistoryStore:
     root: str

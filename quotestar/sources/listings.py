@@ -156,6 +156,40 @@ FROM ({_QUOTE_ENTRIES_SQL})
 WHERE payload_id NOT IN (SELECT payload_id FROM ({PAYLOAD_REJECTS_SQL}))
 """
 
+FLATTEN_QUOTES_OUTER_SQL = rf"""
+WITH d AS (
+    SELECT payload_id,
+           CASE WHEN json_type(payload, '$.data') = 'ARRAY'
+                THEN json_extract(regexp_replace(payload, '("(?:price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
+                                  '$.data[*]') END AS elems
+    FROM listing_payloads
+), e AS (
+    SELECT payload_id, unnest(elems) AS elem, unnest(generate_series(1, len(elems))) AS position
+    FROM d WHERE elems IS NOT NULL AND len(elems) > 0
+)
+SELECT payload_id, CAST(position AS INTEGER) AS position, 'N/A' AS currency, 'N/A' AS price, 'N/A' AS market_cap,
+       CAST(NULL AS VARCHAR) AS quote_time
+FROM e
+WHERE json_type(elem, '$.quote') IS DISTINCT FROM 'OBJECT' OR len(json_keys(elem, '$.quote')) = 0
+UNION ALL
+SELECT payload_id, position, currency, price, market_cap, quote_time FROM ({FLATTEN_QUOTES_SQL})
+"""
+
+LOAD_QUARANTINE_SQL = f"""
+WITH usable AS (
+    SELECT payload_id FROM listing_payloads
+    WHERE payload_id NOT IN (SELECT payload_id FROM ({PAYLOAD_REJECTS_SQL})
+                             WHERE reason IN ('no_timestamp', 'no_data', 'bad_quote'))
+), f AS (
+    SELECT * FROM ({DEFAULT_ABSENT_FIELDS_SQL}) WHERE payload_id IN (SELECT payload_id FROM usable)
+)
+SELECT payload_id, position, currency,
+       CASE WHEN id IS NOT NULL AND TRY_CAST(id AS BIGINT) IS NULL THEN 'id' ELSE 'quote_time' END AS reason
+FROM f
+WHERE (id IS NOT NULL AND TRY_CAST(id AS BIGINT) IS NULL)
+   OR (quote_time IS NOT NULL AND TRY_CAST(quote_time AS TIMESTAMPTZ) IS NULL)
+"""
+
 RAW_ARCHIVE_SQL = """
 SELECT 'crypto-prices-' || strftime(timezone('UTC', TRY_CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ)),
                                     '%Y-%m-%d-%H%M%S') AS batch,

@@ -146,10 +146,23 @@ def test_matches_brute_force(spark, data_root, folder):
                                       ("default_absent_fields", listings.DEFAULT_ABSENT_FIELDS_SQL),
                                       ("listing_top_n", listings.LISTING_TOP_N_SQL),
                                       ("raw_archive", listings.RAW_ARCHIVE_SQL),
-                                      ("price_ingest", listings.PRICE_INGEST_SQL)])
+                                      ("price_ingest", listings.PRICE_INGEST_SQL),
+                                      ("flatten_quotes_outer", listings.FLATTEN_QUOTES_OUTER_SQL),
+                                      ("load_quarantine", listings.LOAD_QUARANTINE_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_envelope_matches_reference_sql(spark, data_root, folder, name, sql):
     from quotestar.plans import ingest
     from tests.oracle import assert_same
     tables = os.path.join(data_root, folder)
     assert_same(getattr(ingest, f"run_{name}")(spark, tables), tables, sql)
+
+
+def test_quarantine_splits_untypable_rows(spark):
+    from quotestar.plans import ingest
+    from quotestar.session import new_work_dir
+    root = new_work_dir(spark, "test_quarantine")
+    ingest.quarantine_load(_payloads(spark, EDGE), f"{root}/prices", f"{root}/quarantine")
+    bad = {(r.payload_id, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert bad == {(7, "id"), (8, "quote_time")}
+    loaded = ingest.read_prices(spark, f"{root}/prices").collect()
+    assert sorted(r.id for r in loaded) == [7]

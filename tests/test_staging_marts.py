@@ -57,3 +57,8 @@ def test_history_changes_match_reference_sql(spark, sf01):
 
 def test_build_star_stores_the_fact(spark, sf001):
     assert_same(star.run_build_star(spark, sf001), sf001, marts.FCT_PRICE_SQL)
+
+
+def test_snapshot_matches_reference_sql(spark, sf01):
+    from quotestar.plans import history
+    assert_same(history.run_scd2_snapshot(spark, sf01), sf01, history.SCD2_SNAPSHOT_SQL)
