@@ -190,6 +190,48 @@ WHERE (id IS NOT NULL AND TRY_CAST(id AS BIGINT) IS NULL)
    OR (quote_time IS NOT NULL AND TRY_CAST(quote_time AS TIMESTAMPTZ) IS NULL)
 """
 
+
+def _csv_field_sql(expr: str) -> str:
+    return (f"CASE WHEN ({expr}) IS NULL THEN '' "
+            f"WHEN regexp_matches({expr}, '[,\"\\r\\n]') THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' "
+            f"ELSE {expr} END")
+
+
+CSV_EXPORT_SQL = rf"""
+WITH d AS (
+    SELECT payload_id,
+           json_extract_string(payload, '$.status.timestamp') AS ts_text,
+           CASE WHEN json_type(payload, '$.data') = 'ARRAY'
+                THEN json_extract(regexp_replace(payload, '("(?:price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
+                                  '$.data[*]') END AS elems
+    FROM listing_payloads
+    WHERE payload_id NOT IN (SELECT payload_id FROM ({PAYLOAD_REJECTS_SQL})
+                             WHERE reason IN ('no_timestamp', 'no_data', 'bad_quote'))
+), e AS (
+    SELECT payload_id, ts_text, unnest(elems) AS elem, unnest(generate_series(1, len(elems))) AS position
+    FROM d WHERE len(elems) > 0
+), k AS (
+    SELECT *, json_keys(elem, '$.quote') AS currencies FROM e
+), q AS (
+    SELECT payload_id, ts_text, position, elem, unnest(currencies) AS currency,
+           unnest(generate_series(1, len(currencies))) AS key_no
+    FROM k WHERE len(currencies) > 0
+), l AS (
+    SELECT payload_id, position, key_no,
+           concat_ws(',', {_csv_field_sql('ts_text')}, {_csv_field_sql(_na_field('elem', 'id'))},
+                     {_csv_field_sql(_na_field('elem', 'name'))}, {_csv_field_sql(_na_field('elem', 'symbol'))},
+                     {_csv_field_sql('currency')}, {_csv_field_sql(_na_field('entry', 'price'))},
+                     {_csv_field_sql(_na_field('entry', 'market_cap'))}, {_csv_field_sql(_na_field('entry', 'last_updated'))},
+                     {_csv_field_sql("json_extract_string(elem, '$.last_updated')")}) AS line
+    FROM (SELECT *, json_extract(elem, '/quote/' || currency) AS entry FROM q)
+), agg AS (
+    SELECT payload_id, string_agg(line || chr(13) || chr(10), '' ORDER BY position, key_no) AS lines
+    FROM l GROUP BY payload_id
+)
+SELECT d.payload_id, '{CSV_HEADER}' || chr(13) || chr(10) || coalesce(agg.lines, '') AS csv
+FROM d LEFT JOIN agg USING (payload_id)
+"""
+
 RAW_ARCHIVE_SQL = """
 SELECT 'crypto-prices-' || strftime(timezone('UTC', TRY_CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ)),
                                     '%Y-%m-%d-%H%M%S') AS batch,

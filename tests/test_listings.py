@@ -148,7 +148,8 @@ def test_matches_brute_force(spark, data_root, folder):
                                       ("raw_archive", listings.RAW_ARCHIVE_SQL),
                                       ("price_ingest", listings.PRICE_INGEST_SQL),
                                       ("flatten_quotes_outer", listings.FLATTEN_QUOTES_OUTER_SQL),
-                                      ("load_quarantine", listings.LOAD_QUARANTINE_SQL)])
+                                      ("load_quarantine", listings.LOAD_QUARANTINE_SQL),
+                                      ("csv_export", listings.CSV_EXPORT_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_envelope_matches_reference_sql(spark, data_root, folder, name, sql):
     from quotestar.plans import ingest
