@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestar import session
+from quotestar.operators.lookup import bounded_broadcast
 from quotestar.plans.ingest import with_request_date
 from quotestar.schemas import PRICE_COLUMNS
 from quotestar.sources import csv_files, lake
@@ -53,7 +54,7 @@ def idempotent_load(exports: DataFrame, prices_path: str) -> DataFrame:
     ledger = ledger_path(prices_path)
     candidates = csv_files.first_per_path(exports)
     if lake.exists(spark, ledger):
-        done = spark.read.parquet(ledger).select("path")
+        done = bounded_broadcast(spark.read.parquet(ledger).select("path").distinct())
         candidates = candidates.join(done, "path", "left_anti")
     parsed = csv_files.parse_files(candidates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
