@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotestar import session
 from quotestar.operators import scd2
+from quotestar.operators.lookup import bounded_broadcast
 from quotestar.plans import marts, staging
 from quotestar.plans.history import HistoryStore
 from quotestar.schemas import LATEST_PRICES, PRICE_COLUMNS
@@ -80,7 +81,8 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
     if not late:
         merged = scd2.merge(history, new, applied_through=applied or dt.datetime(1, 1, 1))
     else:
-        touched = new.select("id").distinct()
+        # The touched ids are one row per coin in this micro-batch: broadcast after a size check.
+        touched = bounded_broadcast(new.select("id").distinct())
         seen = _read_upto(spark, folders.observations, batch_id).join(touched, "id", "left_semi")
         merged = history.join(touched, "id", "left_anti").unionByName(scd2.replay(seen))
     store.commit(merged, max(newest, applied) if applied else newest, batch_id + 1)
