@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from quotestar import session
 from quotestar.operators import scd2
+from quotestar.plans import staging
 from quotestar.sources import lake, listings
 from quotestar.sources.tables import read_table
 
@@ -157,7 +158,7 @@ def run_scd2_fold(spark, tables_dir):
 def run_snapshot_latest_only(spark, tables_dir):
     """A first snapshot run: the newest batch merged into an empty history."""
     prices = _prices(spark, tables_dir)
-    newest = prices.agg(F.max("request_time")).scalar()
+    newest = staging.newest_request_time(prices)
     return scd2.merge(scd2.empty_history(spark), prices.where(F.col("request_time") == newest),
                       applied_through=dt.datetime(1, 1, 1))
 

@@ -96,6 +96,19 @@ def stg_date(prices: DataFrame, tz: str = "UTC") -> DataFrame:
     return prices.select(ts, *calendar.calendar_columns(ts, tz))
 
 
+def newest_request_time(prices: DataFrame):
+    """The newest ``request_time`` as a scalar subquery.
+
+    On a price table partitioned by ``request_date`` the newest day comes first (partition
+    values), and only that day's files are read for the newest time, instead of the whole
+    table's ``request_time`` column.
+    """
+    if "request_date" in prices.columns:
+        newest_day = prices.agg(F.max("request_date")).scalar()
+        return prices.where(F.col("request_date") == newest_day).agg(F.max("request_time")).scalar()
+    return prices.agg(F.max("request_time")).scalar()
+
+
 def latest_batch(prices: DataFrame) -> DataFrame:
     """All rows whose ``request_time`` equals the table's overall maximum.
 
@@ -103,7 +116,7 @@ def latest_batch(prices: DataFrame) -> DataFrame:
     into the Parquet scan as a filter. A price table partitioned by ``request_date`` is
     also filtered on that column, so only the newest day's files are read.
     """
-    newest = prices.agg(F.max("request_time")).scalar()
+    newest = newest_request_time(prices)
     cond = F.col("request_time") == newest
     if "request_date" in prices.columns:
         cond = cond & (F.col("request_date") == F.to_date(newest))
@@ -116,7 +129,13 @@ def stg_coins(prices: DataFrame) -> DataFrame:
 
 
 def max_request_time(prices: DataFrame) -> DataFrame:
-    """Exactly one row: the newest request time (NULL for an empty table)."""
+    """Exactly one row: the newest request time (NULL for an empty table).
+
+    On a table partitioned by ``request_date`` only the newest day's files are read.
+    """
+    if "request_date" in prices.columns:
+        newest_day = prices.agg(F.max("request_date")).scalar()
+        prices = prices.where(F.col("request_date") == newest_day)
     return prices.agg(F.max("request_time").alias("max_time"))
 
 

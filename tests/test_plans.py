@@ -57,3 +57,11 @@ def test_partitioned_price_table_keeps_pruning_through_the_job(spark):
     df = star.run_latest_batch(spark, root)
     assert "PartitionFilters: [isnotnull(request_date" in _plan(df)
     assert star.run_source_scan(spark, root).columns == [f.name for f in LATEST_PRICES.fields]
+
+
+def test_newest_time_reads_only_the_newest_day(spark):
+    root = new_work_dir(spark, "test_newest_day")
+    prices = with_request_date(spark.createDataFrame(golden.PRICE_ROWS, LATEST_PRICES))
+    prices.write.partitionBy("request_date").parquet(f"{root}/latest_prices.parquet")
+    assert star.run_max_request_time(spark, root).first().max_time == golden.T3
+    assert sorted(r.id for r in star.run_latest_batch(spark, root).collect()) == [1, 2, 3]
