@@ -203,7 +203,8 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, gram: int = GRAM
     kinds = common.cut(candidates.groupBy("around").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last", "group")).alias("one")))
     groups = max(1, -(-kinds.count() // GROUP))
     runs = kinds.select("one.row", F.struct("one.first", "one.last", "around", F.pmod("one.group", F.lit(groups)).alias("group")).alias("run")).groupBy("row").agg(F.collect_list("run").alias("runs"))
-    one_each = texts.select("row", "text").join(runs, "row").dropDuplicates(["row"])
+    # The same columns as in the last join, so that Spark shuffles the texts once for both.
+    one_each = texts.join(runs, "row").dropDuplicates(["row"]).select("doc_id", "text", "runs")
     compared = (one_each.mapInArrow(_cut_out(length), "around long, group long, text binary")
                 .groupBy("group").applyInArrow(_compare(length), "around long, a long, b long"))
     single = candidates.join(compared.join(kinds.where("n = 1").select("around"), "around"), "around").select("row", (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("last"))
