@@ -138,14 +138,18 @@ def replay(observations: DataFrame, checks: list[str] = CHECK_COLUMNS) -> DataFr
 
 
 def merge(history: DataFrame, observations: DataFrame,
-          applied_through: dt.datetime | None = None,
+          applied_through: dt.datetime | int | None = None,
           checks: list[str] = CHECK_COLUMNS) -> DataFrame:
     """Apply the batches of ``observations`` newer than ``applied_through`` to ``history``.
 
     Closed versions pass through untouched. Each open version seeds its key's timeline, so
     the new batches are compared with it exactly as a run after each batch would.
+    ``applied_through`` is best given in microseconds since 1970: a datetime without a zone is
+    read in the local zone, where an hour can come twice.
     """
-    if applied_through is not None:
+    if isinstance(applied_through, int):
+        newest = F.timestamp_micros(F.lit(applied_through))
+    elif applied_through is not None:
         newest = F.lit(applied_through)
     else:
         # Without a stored watermark, the newest version start stands in for it.

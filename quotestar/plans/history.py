@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 from quotestar import session
 from quotestar.operators import scd2
@@ -21,8 +20,6 @@ from quotestar.plans import staging
 from quotestar.sources import lake, listings
 from quotestar.sources.tables import read_table
 
-APPLIED_SCHEMA = StructType([StructField("applied_through", TimestampType())])
-
 
 def _scd2_snapshot_sql() -> str:
     later = (f"SELECT * FROM ({listings.PRICE_INGEST_SQL}) "
@@ -50,17 +47,17 @@ class HistoryStore:
     def applied(self) -> str:
         return f"{self.root}/applied"
 
-    def current(self, spark: SparkSession) -> tuple[int | None, DataFrame, dt.datetime | None]:
-        """(version number, history, applied-through time) of the newest committed state."""
+    def current(self, spark: SparkSession) -> tuple[int | None, DataFrame, int | None]:
+        """(version number, history, applied-through time in microseconds) of the newest committed state."""
         numbers = lake.committed_versions(spark, self.applied)
         if not numbers:
             return None, scd2.empty_history(spark), None
         n = numbers[-1]
         history = spark.read.schema(scd2.HISTORY_SCHEMA).parquet(lake.version_path(self.versions, n))
-        applied = spark.read.parquet(lake.version_path(self.applied, n)).first()["applied_through"]
+        applied = spark.read.parquet(lake.version_path(self.applied, n)).select(F.unix_micros("applied_through")).first()[0]
         return n, history, applied
 
-    def commit(self, history: DataFrame, applied_through: dt.datetime | None, number: int | None = None) -> int:
+    def commit(self, history: DataFrame, applied_through: int | None, number: int | None = None) -> int:
         """Store a new state and return its number.
 
         Without ``number`` the state gets a fresh one past every folder. A stream passes its
@@ -71,17 +68,17 @@ class HistoryStore:
         if number is None:
             number = lake.next_version(spark, self.versions, self.applied)
         lake.write_version(history.select(*scd2.HISTORY_COLUMNS), self.versions, number, replace=replace)
-        lake.write_version(spark.createDataFrame([(applied_through,)], APPLIED_SCHEMA), self.applied, number,
-                           replace=replace)
+        applied = spark.range(1).select(F.timestamp_micros(F.lit(applied_through).cast("long")).alias("applied_through"))
+        lake.write_version(applied, self.applied, number, replace=replace)
         return number
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.current(spark)[1]
 
 
-def newest_time(observations: DataFrame, floor: dt.datetime | None = None) -> dt.datetime | None:
-    """The newest request time in ``observations`` (one scalar), never below ``floor``."""
-    newest = observations.agg(F.max("request_time")).first()[0]
+def newest_time(observations: DataFrame, floor: int | None = None) -> int | None:
+    """The newest request time in ``observations`` in microseconds, never below ``floor``."""
+    newest = observations.agg(F.unix_micros(F.max("request_time"))).first()[0]
     if floor is not None and (newest is None or newest < floor):
         return floor
     return newest
@@ -96,13 +93,13 @@ def backfill(store: HistoryStore, prices: DataFrame) -> int:
 def snapshot(store: HistoryStore, batches: DataFrame) -> int:
     """Merge the batches newer than the stored applied time into the stored history."""
     _, history, applied = store.current(batches.sparkSession)
-    merged = scd2.merge(history, batches, applied_through=applied or dt.datetime(1, 1, 1))
+    merged = scd2.merge(history, batches, applied_through=dt.datetime(1, 1, 1) if applied is None else applied)
     return store.commit(merged, newest_time(batches, applied))
 
 
-def month_starts(prices: DataFrame) -> list[dt.datetime]:
-    """First instants of the calendar months that hold batches, ascending (a short list)."""
-    months = prices.select(F.date_trunc("month", "request_time").alias("m")).distinct().orderBy("m")
+def month_starts(prices: DataFrame) -> list[int]:
+    """First instants, in microseconds, of the calendar months that hold batches, ascending (a short list)."""
+    months = prices.select(F.unix_micros(F.date_trunc("month", "request_time")).alias("m")).distinct().orderBy("m")
     return [r["m"] for r in months.collect() if r["m"] is not None]
 
 
@@ -117,9 +114,9 @@ def fold(store: HistoryStore, prices: DataFrame) -> int:
     number = None
     for i, start in enumerate(starts):
         end = starts[i + 1] if i + 1 < len(starts) else None
-        chunk = prices.where(F.col("request_time") >= F.lit(start))
+        chunk = prices.where(F.col("request_time") >= F.timestamp_micros(F.lit(start)))
         if end is not None:
-            chunk = chunk.where(F.col("request_time") < F.lit(end))
+            chunk = chunk.where(F.col("request_time") < F.timestamp_micros(F.lit(end)))
         number = snapshot(store, chunk)
     return number
 

@@ -82,19 +82,6 @@ HOLIDAY_NAME_SQL = f"""
 SELECT datetime, date, coalesce(description, 'N/A') AS holiday_name FROM ({JOIN_HOLIDAYS_SQL})
 """
 
-FCT_PRICE_SQL = f"""
-WITH dim_coins AS ({DIM_COINS_SQL}),
-     dim_date AS ({DIM_DATE_SQL}),
-     dim_currency AS ({DIM_CURRENCY_SQL}),
-     src AS ({staging.STG_PRICE_SQL})
-SELECT dim_coins.id AS coin_detail_id, dim_date.datetime AS latest_prices_datetime,
-       dim_currency.id AS currency_id, src.price, src.market_cap
-FROM src
-LEFT JOIN dim_coins ON dim_coins.coin_id = src.coin_id AND dim_coins.name = src.name AND dim_coins.symbol = src.symbol
-LEFT JOIN dim_date ON dim_date.datetime = src.price_date
-LEFT JOIN dim_currency ON dim_currency.currency = src.currency
-"""
-
 JOIN_COIN_KEY_SQL = f"""
 WITH dim_coins AS ({DIM_COINS_SQL}), src AS ({staging.STG_PRICE_SQL})
 SELECT src.coin_id, src.name, src.symbol, src.price_date, dim_coins.id AS coin_detail_id
@@ -114,21 +101,6 @@ SELECT p.currency, dim_currency.id AS currency_id
 FROM latest_prices p LEFT JOIN dim_currency ON dim_currency.currency = p.currency
 """
 
-STAR_REPORT_SQL = f"""
-WITH dim_coins AS ({DIM_COINS_SQL}),
-     dim_date AS ({DIM_DATE_SQL}),
-     dim_currency AS ({DIM_CURRENCY_SQL}),
-     fct AS ({FCT_PRICE_SQL}),
-     day_flag AS (SELECT datetime, bool_or(is_thai_holiday) AS is_holiday FROM dim_date GROUP BY datetime)
-SELECT c.coin_id, c.name, c.symbol, cur.currency, fct.latest_prices_datetime AS datetime,
-       fct.price, fct.market_cap,
-       CASE WHEN fct.latest_prices_datetime IS NULL THEN NULL ELSE day_flag.is_holiday END AS is_holiday
-FROM fct
-LEFT JOIN dim_coins c ON c.id = fct.coin_detail_id
-LEFT JOIN dim_currency cur ON cur.id = fct.currency_id
-LEFT JOIN day_flag ON day_flag.datetime = fct.latest_prices_datetime
-"""
-
 FACT_FANOUT_SQL = f"""
 WITH dim_coins AS ({DIM_COINS_SQL}),
      shared AS (
@@ -141,13 +113,6 @@ SELECT s.coin_id, s.name, s.symbol, s.versions,
 FROM shared s
 """
 
-ORPHAN_FACTS_SQL = f"""
-SELECT *, CASE WHEN coin_detail_id IS NULL AND latest_prices_datetime IS NULL THEN 'both'
-               WHEN coin_detail_id IS NULL THEN 'coin' ELSE 'date' END AS missing
-FROM ({FCT_PRICE_SQL})
-WHERE coin_detail_id IS NULL OR latest_prices_datetime IS NULL
-"""
-
 
 # ---- Dimensions ----------------------------------------------------------------------------
 

@@ -77,15 +77,15 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
     if newest is None:
         store.commit(history, applied, batch_id + 1)
         return True
-    late = applied is not None and new.where(F.col("request_time") <= F.lit(applied)).limit(1).count() > 0
+    late = applied is not None and new.where(F.col("request_time") <= F.timestamp_micros(F.lit(applied))).limit(1).count() > 0
     if not late:
-        merged = scd2.merge(history, new, applied_through=applied or dt.datetime(1, 1, 1))
+        merged = scd2.merge(history, new, applied_through=dt.datetime(1, 1, 1) if applied is None else applied)
     else:
         # The touched ids are one row per coin in this micro-batch: broadcast after a size check.
         touched = bounded_broadcast(new.select("id").distinct())
         seen = _read_upto(spark, folders.observations, batch_id).join(touched, "id", "left_semi")
         merged = history.join(touched, "id", "left_anti").unionByName(scd2.replay(seen))
-    store.commit(merged, max(newest, applied) if applied else newest, batch_id + 1)
+    store.commit(merged, newest if applied is None else max(newest, applied), batch_id + 1)
     return True
 
 
