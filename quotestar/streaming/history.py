@@ -73,7 +73,7 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
     states = scd2.batch_states(batch).select("id", "request_time", *[F.col("state")[c].alias(c) for c in scd2.CHECK_COLUMNS])
     states.write.mode("overwrite").parquet(f"{folders.observations}/batch_id={batch_id}")
     new = spark.read.parquet(f"{folders.observations}/batch_id={batch_id}")
-    newest = new.agg(F.max("request_time")).first()[0]
+    newest = new.agg(F.unix_micros(F.max("request_time"))).first()[0]
     if newest is None:
         store.commit(history, applied, batch_id + 1)
         return True
