@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, StructField, LongType, StringType, TimestampType
 
-from quotestar.operators.sequence import neighbor
+from quotestar.operators.sequence import by_day, neighbor
 from quotestar.session import ensure_checkpoint_dir
 
 KEY = "id"
@@ -124,12 +124,19 @@ def _changes(states: DataFrame, seeded: Column | None = None) -> DataFrame:
     return neighbor(changes, [KEY], TIME, TIME, "valid_to", "next")
 
 
-def _frozen(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the shared checkpoint folder: the timeline is read by several
-    branches (windows, edge summaries, joins), and freezing it means the source is scanned
-    and aggregated once."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _frozen(states: DataFrame, seeded: Column | None = None) -> DataFrame:
+    """Checkpoint the states that matter: each key's first of a day, and those that differ from
+    the one before in that day.
+
+    A dropped state equals the kept one before it, so the history stays the same. What is left is
+    small next to the observations, and the branches that stitch the days read it from the shared
+    checkpoint folder instead of the source.
+    """
+    day = Window.partitionBy(KEY, by_day(F.col(TIME))).orderBy(TIME)
+    turn = F.lag(TIME).over(day).isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(day))
+    kept = states.withColumn("_turn", turn if seeded is None else turn | seeded).where("_turn").drop("_turn")
+    ensure_checkpoint_dir(states.sparkSession)
+    return kept.checkpoint(eager=True)
 
 
 def replay(observations: DataFrame, checks: list[str] = CHECK_COLUMNS) -> DataFrame:
@@ -160,7 +167,7 @@ def merge(history: DataFrame, observations: DataFrame,
     opened = history.where(F.col("valid_to").isNull()).select(
         F.col("id").alias(KEY), F.col("valid_from").alias(TIME),
         F.struct(*[F.col(c) for c in checks]).alias("state"), F.lit(True).alias("_seed"))
-    timeline = _frozen(opened.unionByName(new))
+    timeline = _frozen(opened.unionByName(new), seeded=F.col("_seed"))
     merged = _versions(_changes(timeline, seeded=F.col("_seed")), checks)
     closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
     return closed.unionByName(merged.select(*HISTORY_COLUMNS))

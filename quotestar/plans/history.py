@@ -18,7 +18,7 @@ from quotestar import session
 from quotestar.operators import scd2
 from quotestar.plans import staging
 from quotestar.sources import lake, listings
-from quotestar.sources.tables import read_table
+from quotestar.sources.tables import read_table, spread
 
 
 def _scd2_snapshot_sql() -> str:
@@ -139,8 +139,10 @@ def run_scd2_snapshot(spark, tables_dir):
     """Backfill from the price table, then merge the newly landed listing batches."""
     store = HistoryStore(session.new_work_dir(spark, "scd2_snapshot"))
     backfill(store, _prices(spark, tables_dir))
-    landed = listings.price_rows(listings.decode(read_table(spark, tables_dir, "listing_payloads")))
-    snapshot(store, landed)
+    landed = listings.price_rows(listings.decode(spread(read_table(spark, tables_dir, "listing_payloads"))))
+    observed = f"{store.root}/observed"  # read twice below, parsed once here
+    landed.select(scd2.KEY, scd2.TIME, *scd2.CHECK_COLUMNS).write.parquet(observed)
+    snapshot(store, spark.read.parquet(observed))
     return store.read(spark)
 
 
