@@ -1,4 +1,4 @@
-"""Text helpers shared by the loaders: NULL-for-empty, CSV quoting and batch names."""
+"""Text helpers shared by the loaders: NULL-for-empty, strict typing, CSV quoting and batch names."""
 
 from __future__ import annotations
 
@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 BATCH_PREFIX = "crypto-prices-"
 BATCH_FORMAT = "yyyy-MM-dd-HHmmss"
+# An ISO-8601 instant with its zone, and an id as plain digits; nothing else is taken for one.
+INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+WHOLE_NUMBER = r"\A[+-]?\d+\z"
+
+
+def instant(text: Column) -> Column:
+    """The instant that a text states with its zone, or NULL."""
+    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
+
+
+def whole_number(text: Column) -> Column:
+    """The BIGINT that a text spells in plain digits, or NULL."""
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long"))
 
 
 def null_if_empty(c: Column) -> Column:

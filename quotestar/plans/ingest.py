@@ -82,7 +82,7 @@ def quarantine_load(payloads: DataFrame, prices_path: str, quarantine_path: str)
     """Lenient load: rows whose id or quote time cannot be typed go to a quarantine folder
     with their text; every other row of a payload with usable quotes is appended."""
     decoded = listings.decode(spread(payloads))
-    text = listings.text_rows(decoded.where(listings.quotes_usable(decoded)))
+    text = listings.text_rows(decoded, listings.quotes_usable(decoded))
     text = text.withColumn("reason", listings.untypable(text)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = listings.typed_rows(text.where(F.col("reason").isNull()))

@@ -8,8 +8,11 @@ number of payloads and one payload only has to fit in one task.
 Objects are parsed as maps of strings, because a struct cannot tell an absent key from a
 null value and the loader treats them differently (absent gives ``'N/A'``, null gives
 NULL). ``from_json`` re-spells numbers it re-serialises (``820000000000.25`` becomes
-``8.2000000000025E11``), so the two money fields are turned into JSON strings in the text
+``8.2000000000025E11``), so numbers in the text fields are turned into JSON strings in the text
 first, which keeps their digits exactly as the provider wrote them.
+
+Decoding dominates the cost, and a filter on a decoded column would be pushed below the decoding
+and repeat it. Payloads are therefore accepted inside the generators that unnest them.
 """
 
 from __future__ import annotations
@@ -17,18 +20,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestar.functions.text import batch_name, csv_line, null_if_empty
+from quotestar.functions.text import batch_name, csv_line, instant, null_if_empty, whole_number
 
 PAYLOAD_SCHEMA = "struct<status:map<string,string>,data:array<map<string,string>>>"
 QUOTE_SCHEMA = "map<string,map<string,string>>"
-# A JSON number that is the value of a "price" or "market_cap" key.
-MONEY_NUMBER = r'("(?:price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)'
+# A JSON number that is the value of a key whose spelling is kept.
+SPELLED_NUMBER = r'("(?:id|name|symbol|price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)'
 NA = "N/A"
 
 CSV_HEADER = "request_time,id,name,symbol,currency,price,market_cap,price_updated_time,coin_updated_time"
 
-REJECT_REASONS = ["no_timestamp", "no_data", "bad_quote", "no_id", "no_quote_time"]
-
 # Reference SQL (DuckDB, its own JSON functions) for the envelope-level queries.
 LISTING_SCAN_SQL = """
 SELECT payload_id,
@@ -97,14 +98,14 @@ SELECT payload_id, reason FROM (
 """
 
 # The coins and quote entries of every payload, read by DuckDB's JSON functions after the
-# same money quoting (DuckDB also re-spells numbers it parses).
+# same quoting of numbers (DuckDB also re-spells numbers it parses).
 _QUOTE_ENTRIES_SQL = r"""
 WITH d AS (
     SELECT payload_id,
            json_extract_string(payload, '$.status.timestamp') AS ts_text,
            TRY_CAST(json_extract_string(payload, '$.status.timestamp') AS TIMESTAMPTZ) AS request_time,
            CASE WHEN json_type(payload, '$.data') = 'ARRAY'
-                THEN json_extract(regexp_replace(payload, '("(?:price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
+                THEN json_extract(regexp_replace(payload, '("(?:id|name|symbol|price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
                                   '$.data[*]') END AS elems
     FROM listing_payloads
 ), e AS (
@@ -160,7 +161,7 @@ FLATTEN_QUOTES_OUTER_SQL = rf"""
 WITH d AS (
     SELECT payload_id,
            CASE WHEN json_type(payload, '$.data') = 'ARRAY'
-                THEN json_extract(regexp_replace(payload, '("(?:price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
+                THEN json_extract(regexp_replace(payload, '("(?:id|name|symbol|price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
                                   '$.data[*]') END AS elems
     FROM listing_payloads
 ), e AS (
@@ -202,7 +203,7 @@ WITH d AS (
     SELECT payload_id,
            json_extract_string(payload, '$.status.timestamp') AS ts_text,
            CASE WHEN json_type(payload, '$.data') = 'ARRAY'
-                THEN json_extract(regexp_replace(payload, '("(?:price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
+                THEN json_extract(regexp_replace(payload, '("(?:id|name|symbol|price|market_cap)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'),
                                   '$.data[*]') END AS elems
     FROM listing_payloads
     WHERE payload_id NOT IN (SELECT payload_id FROM ({PAYLOAD_REJECTS_SQL})
@@ -245,12 +246,11 @@ def decode(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the decoded envelope to each payload row.
 
     Adds ``request_time_text``, ``request_time`` (UTC instant, NULL when absent or
-    unreadable), ``error_code``, ``data`` (NULL when absent or not an array of objects)
-    and ``elements``: ``data`` with each coin's quote parsed, as structs ``(e, q)`` where
-    ``e`` is the coin object and ``q`` its quote map (NULL when absent, null or not an
-    object).
+    without a zone), ``error_code``, ``n_entries`` (coins in the data array; NULL when it is
+    absent or not an array of objects) and ``elements``: the coins as structs ``(e, q)`` where
+    ``e`` is the coin object and ``q`` its quote map (NULL when absent, null or not an object).
     """
-    text = F.regexp_replace(F.col(payload_col), MONEY_NUMBER, '$1"$2"')
+    text = F.regexp_replace(F.col(payload_col), SPELLED_NUMBER, '$1"$2"')
     doc = F.from_json(text, PAYLOAD_SCHEMA)
     staged = payloads.withColumn("_doc", doc)
     status = F.col("_doc.status")
@@ -258,9 +258,9 @@ def decode(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     elements = F.transform(data, lambda e: F.struct(e.alias("e"), F.from_json(e["quote"], QUOTE_SCHEMA).alias("q")))
     return (staged
             .withColumn("request_time_text", status["timestamp"])
-            .withColumn("request_time", status["timestamp"].try_cast("timestamp"))
+            .withColumn("request_time", instant(status["timestamp"]))
             .withColumn("error_code", status["error_code"].try_cast("int"))
-            .withColumn("data", data)
+            .withColumn("n_entries", F.when(data.isNotNull(), F.size(data)).cast("int"))
             .withColumn("elements", elements)
             .drop("_doc"))
 
@@ -269,6 +269,12 @@ def _quote_unusable(x: Column) -> Column:
     return x["q"].isNull() | F.exists(F.map_values(x["q"]), lambda v: v.isNull())
 
 
+def _untypable_coin(x: Column) -> Column:
+    times = F.concat(F.array(x["e"]["last_updated"]), F.transform(F.map_values(x["q"]), lambda v: v["last_updated"]))
+    bad_id = (x["e"]["id"] != "") & whole_number(x["e"]["id"]).isNull()
+    return F.coalesce(bad_id, F.lit(False)) | F.exists(times, lambda t: F.coalesce((t != "") & instant(t).isNull(), F.lit(False)))
+
+
 def _has(m: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(m, key), F.lit(False))
 
@@ -279,20 +285,22 @@ def reject_reason(decoded: DataFrame) -> Column:
     Reasons, in order: ``no_timestamp`` (status.timestamp absent or unreadable),
     ``no_data`` (data absent or not an array), ``bad_quote`` (a quote absent, null, or
     holding a null entry), ``no_id`` (a coin without the id key), ``no_quote_time`` (a
-    quote entry without last_updated). An empty data array loads (no rows).
+    quote entry without last_updated), ``untypable`` (an id that is no whole number, or a time
+    without a zone). An empty data array loads (no rows).
     """
     elements = F.col("elements")
     return (F.when(F.col("request_time").isNull(), F.lit("no_timestamp"))
-            .when(F.col("data").isNull(), F.lit("no_data"))
+            .when(F.col("n_entries").isNull(), F.lit("no_data"))
             .when(F.exists(elements, _quote_unusable), F.lit("bad_quote"))
             .when(F.exists(elements, lambda x: ~_has(x["e"], "id")), F.lit("no_id"))
             .when(F.exists(elements, lambda x: F.exists(
-                F.map_values(x["q"]), lambda v: ~_has(v, "last_updated"))), F.lit("no_quote_time")))
+                F.map_values(x["q"]), lambda v: ~_has(v, "last_updated"))), F.lit("no_quote_time"))
+            .when(F.exists(elements, _untypable_coin), F.lit("untypable")))
 
 
 def quotes_usable(decoded: DataFrame) -> Column:
     """A timestamp, a data array and only usable quotes (ids or quote times may be absent)."""
-    return (F.col("request_time").isNotNull() & F.col("data").isNotNull()
+    return (F.col("request_time").isNotNull() & F.col("n_entries").isNotNull()
             & ~F.exists(F.col("elements"), _quote_unusable))
 
 
@@ -300,8 +308,7 @@ def quotes_usable(decoded: DataFrame) -> Column:
 
 def listing_scan(decoded: DataFrame) -> DataFrame:
     """Envelope of each response: request time, status code and number of listed entries."""
-    n = F.when(F.col("data").isNotNull(), F.size("data"))
-    return decoded.select("payload_id", "request_time", "error_code", n.cast("int").alias("n_entries"))
+    return decoded.select("payload_id", "request_time", "error_code", "n_entries")
 
 
 def batch_names(decoded: DataFrame) -> DataFrame:
@@ -309,7 +316,8 @@ def batch_names(decoded: DataFrame) -> DataFrame:
 
 
 def payload_rejects(decoded: DataFrame) -> DataFrame:
-    return (decoded.select("payload_id", reject_reason(decoded).alias("reason"))
+    """Key and reason of each payload that the ingestion cannot load."""
+    return (decoded.select("payload_id", F.explode_outer(F.array(reject_reason(decoded))).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -339,9 +347,12 @@ def flatten_coins(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _coin_quotes(decoded: DataFrame, *extra: str) -> DataFrame:
-    """(payload, element, quote entry) rows; an empty, absent or null quote gives none."""
-    coins = _coins(decoded, "payload_id", *extra)
+def _coin_quotes(decoded: DataFrame, *extra: str, accept: Column | None = None) -> DataFrame:
+    """(payload, element, quote entry) rows of the payloads that ``accept`` holds for (default: all).
+
+    An empty, absent or null quote gives none.
+    """
+    coins = _coins(decoded, "payload_id", *extra, elements=None if accept is None else F.when(accept, F.col("elements")))
     return coins.select(
         "payload_id", *extra, (F.col("pos") + 1).cast("int").alias("position"),
         F.col("x.e").alias("e"), F.explode("x.q").alias("currency", "entry"))
@@ -401,7 +412,7 @@ def _text_fields(e: Column, entry: Column) -> list[Column]:
 
 def default_absent_fields(decoded: DataFrame) -> DataFrame:
     """Text rows before loading: absent keys are 'N/A', null or empty values are NULL."""
-    rows = _coin_quotes(decoded.where(F.col("data").isNotNull()))
+    rows = _coin_quotes(decoded)
     return rows.select("payload_id", "position", "currency", *_text_fields(F.col("e"), F.col("entry")))
 
 
@@ -416,9 +427,9 @@ def listing_top_n(decoded: DataFrame, n: int = 400, currency: str = "USD") -> Da
 
 # ---- Typed rows and CSV --------------------------------------------------------------------
 
-def text_rows(decoded: DataFrame) -> DataFrame:
-    """Loader text rows with the request time: default_absent_fields plus request_time."""
-    rows = _coin_quotes(decoded, "request_time", "request_time_text")
+def text_rows(decoded: DataFrame, accept: Column | None = None) -> DataFrame:
+    """Loader text rows with the request time, of the payloads that ``accept`` holds for."""
+    rows = _coin_quotes(decoded, "request_time", "request_time_text", accept=accept)
     return rows.select("payload_id", "request_time", "request_time_text", "position", "currency",
                        *_text_fields(F.col("e"), F.col("entry")))
 
@@ -427,23 +438,23 @@ def typed_rows(text: DataFrame) -> DataFrame:
     """The nine typed price columns from loader text rows ('N/A' cannot be typed: NULL)."""
     return text.select(
         "request_time",
-        F.col("id").try_cast("long").alias("id"),
+        whole_number(F.col("id")).alias("id"),
         "name", "symbol", "currency", "price", "market_cap",
-        F.col("quote_time").try_cast("timestamp").alias("price_updated_time"),
-        F.col("coin_time").try_cast("timestamp").alias("coin_updated_time"),
+        instant(F.col("quote_time")).alias("price_updated_time"),
+        instant(F.col("coin_time")).alias("coin_updated_time"),
     )
 
 
 def untypable(text: DataFrame) -> Column:
     """Which field of a text row cannot take its type: 'id', 'quote_time' or NULL."""
-    bad_id = F.col("id").isNotNull() & F.col("id").try_cast("long").isNull()
-    bad_time = F.col("quote_time").isNotNull() & F.col("quote_time").try_cast("timestamp").isNull()
+    bad_id = F.col("id").isNotNull() & whole_number(F.col("id")).isNull()
+    bad_time = F.col("quote_time").isNotNull() & instant(F.col("quote_time")).isNull()
     return F.when(bad_id, F.lit("id")).when(bad_time, F.lit("quote_time"))
 
 
 def price_rows(decoded: DataFrame) -> DataFrame:
     """Typed price rows of the payloads the ingestion accepts."""
-    return typed_rows(text_rows(decoded.where(reject_reason(decoded).isNull())))
+    return typed_rows(text_rows(decoded, reject_reason(decoded).isNull()))
 
 
 def csv_documents(decoded: DataFrame) -> DataFrame:
@@ -452,7 +463,6 @@ def csv_documents(decoded: DataFrame) -> DataFrame:
     Lines follow element then quote order, end in CRLF (the last one too), and quote
     only fields holding a comma, quote, CR or LF.
     """
-    usable = decoded.where(quotes_usable(decoded))
     rt = F.col("request_time_text")
 
     def line(e: Column, kv: Column) -> Column:
@@ -465,7 +475,8 @@ def csv_documents(decoded: DataFrame) -> DataFrame:
 
     lines = F.flatten(F.transform(F.col("elements"), lines_of))
     body = F.concat(F.array_join(F.concat(F.array(F.lit(CSV_HEADER)), lines), "\r\n"), F.lit("\r\n"))
-    return usable.select("payload_id", "request_time", body.alias("csv"))
+    written = F.explode_outer(F.when(quotes_usable(decoded), F.array(body)))
+    return decoded.select("payload_id", "request_time", written.alias("csv")).where(F.col("csv").isNotNull())
 
 
 def read_landed_files(spark, folder: str, glob: str = "*.json") -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 from quotestar.session import new_work_dir
 from quotestar.sources import csv_files, lake_files, listings
+from quotestar.streaming import ingest as stream_ingest
 from tests import golden
 from tests.oracle import spark_rows
 from tests.test_listings import _payloads
@@ -38,13 +39,15 @@ def test_archive_and_csv_files_round_trip(spark):
     written = {r.payload_id: r.csv for r in lake_files.read_csv_documents(spark, f"{root}/csv").collect()}
     assert written == {r.payload_id: r.csv for r in docs.collect()}
     assert all(text.endswith("\r\n") for text in written.values())
-    files = csv_files.read_export_files(spark, f"{root}/csv", glob="*.txt")
+    files = csv_files.read_export_files(spark, f"{root}/csv")
     typed = csv_files.typed_rows(csv_files.parse_files(files))
     assert spark_rows(typed) == Counter(golden.PRICE_ROWS)
+    stream = csv_files.stream_export_files(spark, f"{root}/csv", max_files_per_trigger=2)
+    stream_ingest.start_csv_load(stream, f"{root}/loaded", f"{root}/_checkpoint").awaitTermination()
+    assert spark_rows(spark.read.parquet(f"{root}/loaded").drop("request_date")) == Counter(golden.PRICE_ROWS)
 
 
 def test_stream_of_landed_files(spark):
-    from quotestar.streaming import ingest as stream_ingest
     root = _local(new_work_dir(spark, "test_landed_stream"))
     os.makedirs(f"{root}/landing")
     for i, doc in enumerate(golden.PAYLOADS):

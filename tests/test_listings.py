@@ -167,3 +167,28 @@ def test_quarantine_splits_untypable_rows(spark):
     assert bad == {(7, "id"), (8, "quote_time")}
     loaded = ingest.read_prices(spark, f"{root}/prices").collect()
     assert sorted(r.id for r in loaded) == [7]
+
+
+# Made-up payloads with numbers spelled in odd ways, and with values that no type takes.
+SPELLED = ('{"status":{"timestamp":"2024-01-01T00:00:00Z"},"data":[{"id":%s,"name":1.50,"symbol":1E5,'
+           '"quote":{"USD":{"price":1,"last_updated":"%s"}}}]}')
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    row = listings.default_absent_fields(listings.decode(_payloads(spark, [SPELLED % ("7", "2024-01-01T00:00:00Z")]))).first()
+    assert (row.id, row.name, row.symbol) == ("7", "1.50", "1E5")
+
+
+def test_untypable_values_are_reported(spark):
+    docs = [SPELLED % x for x in [("7", "2024-01-01T00:00:00Z"), ('"abc"', "2024-01-01T00:00:00Z"), ("7", "T12:30"), ("1.50", "")]]
+    decoded = listings.decode(_payloads(spark, docs))
+    assert spark_rows(listings.payload_rejects(decoded)) == Counter({(i, "untypable"): 1 for i in (2, 3, 4)})
+    assert listings.price_rows(decoded).count() == 1
+    text = listings.text_rows(decoded)
+    assert [r[0] for r in text.orderBy("payload_id").select(listings.untypable(text)).collect()] == [None, "id", "quote_time", "id"]
+
+
+@pytest.mark.parametrize("rows", [listings.price_rows, listings.payload_rejects, listings.csv_documents])
+def test_every_payload_is_parsed_once(spark, sf001, rows):
+    plan = rows(listings.decode(read_table(spark, sf001, "listing_payloads")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(payload") == 1
