@@ -18,6 +18,8 @@ way, seeded with its open versions; merging one batch is the hourly snapshot.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,13 +78,13 @@ WHERE id IS NOT NULL AND request_time = (SELECT max(request_time) FROM latest_pr
 """
 
 
-def scd_id(key: Column, valid_from: Column) -> Column:
+def scd_id(key: Sequence[str], valid_from: Column) -> Column:
     """Version id: MD5 of the key and the version's start."""
-    return F.md5(F.concat_ws("|", key.cast("string"),
+    return F.md5(F.concat_ws("|", *[F.col(k).cast("string") for k in key],
                              F.date_format(valid_from, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")))
 
 
-def batch_states(observations: DataFrame, checks: list[str] = CHECK_COLUMNS) -> DataFrame:
+def batch_states(observations: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,)) -> DataFrame:
     """One row per (key, batch) with its checked values as ``state``; conflicts fail.
 
     Rows are grouped on (key, batch), so a hot key spreads over its batches and the
@@ -90,41 +92,41 @@ def batch_states(observations: DataFrame, checks: list[str] = CHECK_COLUMNS) ->
     """
     state = F.struct(*[F.col(c) for c in checks])
     grouped = (observations
-               .where(F.col(KEY).isNotNull())
-               .groupBy(KEY, TIME)
+               .where(reduce(Column.__and__, [F.col(k).isNotNull() for k in key]))
+               .groupBy(*key, TIME)
                .agg(F.min(state).alias("_lo"), F.max(state).alias("_hi")))
     checked = F.when(
         ~F.col("_lo").eqNullSafe(F.col("_hi")),
-        F.raise_error(F.concat(F.lit("two different rows for id "), F.col(KEY).cast("string"),
+        F.raise_error(F.concat(F.lit(f"two different rows for {', '.join(key)} "), F.concat_ws(", ", *[F.col(k).cast("string") for k in key]),
                                F.lit(" in the batch at "), F.col(TIME).cast("string"))),
     ).otherwise(F.col("_lo"))
-    return grouped.select(KEY, TIME, checked.alias("state"))
+    return grouped.select(*key, TIME, checked.alias("state"))
 
 
-def _versions(changes: DataFrame, checks: list[str]) -> DataFrame:
+def _versions(changes: DataFrame, checks: Sequence[str], key: Sequence[str] = (KEY,)) -> DataFrame:
     """Turn change rows (key, request_time, state, valid_to) into history rows."""
     vf = F.col(TIME)
     return changes.select(
-        F.col(KEY).alias("id"),
+        *key,
         *[F.col("state")[c].alias(c) for c in checks],
         vf.alias("valid_from"),
         F.col("valid_to"),
         vf.alias("updated_at"),
-        scd_id(F.col(KEY), vf).alias("scd_id"),
+        scd_id(key, vf).alias("scd_id"),
     )
 
 
-def _changes(states: DataFrame, seeded: Column | None = None) -> DataFrame:
+def _changes(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
     """Keep the states that differ from the key's previous state, then close each at the next."""
-    marked = neighbor(states, [KEY], TIME, "state", "_prev", "prev")
+    marked = neighbor(states, list(key), TIME, "state", "_prev", "prev")
     keep = ~F.col("state").eqNullSafe(F.col("_prev"))
     if seeded is not None:
         keep = keep | seeded
     changes = marked.where(keep).drop("_prev")
-    return neighbor(changes, [KEY], TIME, TIME, "valid_to", "next")
+    return neighbor(changes, list(key), TIME, TIME, "valid_to", "next")
 
 
-def _frozen(states: DataFrame, seeded: Column | None = None) -> DataFrame:
+def _frozen(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
     """Checkpoint the states that matter: each key's first of a day, and those that differ from
     the one before in that day.
 
@@ -132,16 +134,40 @@ def _frozen(states: DataFrame, seeded: Column | None = None) -> DataFrame:
     small next to the observations, and the branches that stitch the days read it from the shared
     checkpoint folder instead of the source.
     """
-    day = Window.partitionBy(KEY, by_day(F.col(TIME))).orderBy(TIME)
+    day = Window.partitionBy(*key, by_day(F.col(TIME))).orderBy(TIME)
     turn = F.lag(TIME).over(day).isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(day))
     kept = states.withColumn("_turn", turn if seeded is None else turn | seeded).where("_turn").drop("_turn")
     ensure_checkpoint_dir(states.sparkSession)
     return kept.checkpoint(eager=True)
 
 
-def replay(observations: DataFrame, checks: list[str] = CHECK_COLUMNS) -> DataFrame:
-    """History that a snapshot after every batch of ``observations`` would build."""
-    return _versions(_changes(_frozen(batch_states(observations, checks))), checks)
+def replay(observations: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,)) -> DataFrame:
+    """History that a snapshot after every batch of ``observations`` would build.
+
+    ``key`` names the columns that identify a member, such as id and currency for listings that
+    quote one coin in several currencies. Rows with a NULL among them are left out.
+    """
+    return _versions(_changes(_frozen(batch_states(observations, checks, key), key=key), key=key), checks, key)
+
+
+def replay_runs(landed: DataFrame, run: str) -> DataFrame:
+    """History as scheduled runs leave it that each look at the newest batch loaded by then.
+
+    ``run`` is the time of the run that loaded a row. A run takes the rows with the greatest batch
+    time so far and stamps its changes with its own time, so batches that land late are never seen.
+    The newest batch is found from one row per run, by day.
+    """
+    runs = landed.groupBy(run).agg(F.max(TIME).alias("_top")).withColumn("_day", by_day(F.col(run)))
+    days = runs.groupBy("_day").agg(F.max("_top").alias("_top"))
+    before = days.select("_day", F.max("_top").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    so_far = F.max("_top").over(Window.partitionBy("_day").orderBy(run))
+    newest = runs.select(run, "_day", so_far.alias("_so_far")).join(before, "_day").select(run, F.greatest("_so_far", "_before").alias("_newest"))
+    seen = landed.join(newest, run).where(F.col(TIME) == F.col("_newest"))
+    # A batch may land in parts: its rows must agree, and each key counts from its first part on.
+    batches = batch_states(seen)
+    first = seen.groupBy(KEY, TIME).agg(F.min(run).alias("_run"))
+    stamped = batches.join(first, [KEY, TIME]).select(KEY, F.col("_run").alias(TIME), "state.*")
+    return replay(stamped)
 
 
 def merge(history: DataFrame, observations: DataFrame,

@@ -168,3 +168,24 @@ def run_scd2_overlaps(spark, tables_dir):
 
 def run_history_changes(spark, tables_dir):
     return scd2.changes(scd2.replay(_prices(spark, tables_dir)))
+
+
+def run_quote_history(spark, tables_dir):
+    """History per coin and quote currency over the price table and the landed batches, stored as a table version."""
+    prices = _prices(spark, tables_dir)
+    landed = listings.price_rows(listings.decode(spread(read_table(spark, tables_dir, "listing_payloads"))))
+    columns = ["request_time", "id", "currency", "name", "symbol"]
+    root = session.new_work_dir(spark, "quote_history")
+    lake.write_version(scd2.replay(prices.select(columns).unionByName(landed.select(columns)), ["name", "symbol"], ["id", "currency"]), root)
+    return lake.read_latest(spark, root)
+
+
+def run_scd2_as_run(spark, tables_dir):
+    """Coin history as one snapshot run after each landing leaves it, stamped with the time of the run."""
+    session.configure(spark)
+    landed = listings.landed_rows(listings.decode(spread(read_table(spark, tables_dir, "listing_payloads"))))
+    root = session.new_work_dir(spark, "scd2_as_run")
+    observed = f"{root}/observed"  # read several times by the replay, parsed once here
+    landed.select("landed_at", scd2.KEY, scd2.TIME, *scd2.CHECK_COLUMNS).write.parquet(observed)
+    lake.write_version(scd2.replay_runs(spark.read.parquet(observed), "landed_at"), f"{root}/history")
+    return lake.read_latest(spark, f"{root}/history")

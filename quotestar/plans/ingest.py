@@ -92,6 +92,33 @@ def quarantine_load(payloads: DataFrame, prices_path: str, quarantine_path: str)
         text.unpersist()
 
 
+def replace_batches(payloads: DataFrame, prices_path: str, rejects_path: str) -> None:
+    """Load landed payloads so that each request's batch takes the place of its rows in the table.
+
+    Of several payloads for one request time, the one landed last counts (ties: greatest id).
+    Only days that hold such a batch are rewritten. Their new rows are stored apart first, so a run
+    that was cut off can be repeated, and a second run leaves the table as it is.
+    """
+    spark = payloads.sparkSession
+    stage = session.new_work_dir(spark, "replace_batches")
+    decoded = listings.decode(spread(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        listings.landed_rows(decoded).write.parquet(f"{stage}/landed")
+        listings.payload_rejects(decoded).write.mode("overwrite").parquet(rejects_path)
+    finally:
+        decoded.unpersist()
+    landed = spark.read.parquet(f"{stage}/landed")
+    latest = landed.groupBy("request_time").agg(F.max(F.struct("landed_at", "payload_id")).alias("_latest"))
+    chosen = latest.select("request_time", "_latest.payload_id")
+    batches = with_request_date(landed.join(chosen, ["request_time", "payload_id"]).select(*PRICE_COLUMNS))
+    table = spark.read.parquet(prices_path)
+    days = chosen.select(F.to_date("request_time").alias("request_date")).distinct()
+    others = table.join(days, "request_date", "left_semi").join(chosen, "request_time", "left_anti")
+    lake.append(others.select(*batches.columns).unionByName(batches), f"{stage}/days", ["request_date"])
+    (spark.read.parquet(f"{stage}/days").hint("rebalance", "request_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("request_date").parquet(prices_path))
+
+
 # ---- Queries over a tables folder ----------------------------------------------------------
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +138,10 @@ def run_payload_rejects(spark, tables_dir):
     return listings.payload_rejects(_decoded(spark, tables_dir))
 
 
+def run_listing_freshness(spark, tables_dir):
+    return listings.freshness(_decoded(spark, tables_dir))
+
+
 def run_flatten_coins(spark, tables_dir):
     return listings.flatten_coins(_decoded(spark, tables_dir))
 

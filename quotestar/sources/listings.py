@@ -17,7 +17,7 @@ and repeat it. Payloads are therefore accepted inside the generators that unnest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar.functions.text import batch_name, csv_line, instant, null_if_empty, whole_number
@@ -427,16 +427,17 @@ def listing_top_n(decoded: DataFrame, n: int = 400, currency: str = "USD") -> Da
 
 # ---- Typed rows and CSV --------------------------------------------------------------------
 
-def text_rows(decoded: DataFrame, accept: Column | None = None) -> DataFrame:
+def text_rows(decoded: DataFrame, accept: Column | None = None, *keep: str) -> DataFrame:
     """Loader text rows with the request time, of the payloads that ``accept`` holds for."""
-    rows = _coin_quotes(decoded, "request_time", "request_time_text", accept=accept)
-    return rows.select("payload_id", "request_time", "request_time_text", "position", "currency",
+    rows = _coin_quotes(decoded, "request_time", "request_time_text", *keep, accept=accept)
+    return rows.select("payload_id", "request_time", "request_time_text", *keep, "position", "currency",
                        *_text_fields(F.col("e"), F.col("entry")))
 
 
-def typed_rows(text: DataFrame) -> DataFrame:
-    """The nine typed price columns from loader text rows ('N/A' cannot be typed: NULL)."""
+def typed_rows(text: DataFrame, *keep: str) -> DataFrame:
+    """The nine typed price columns from loader text rows ('N/A' cannot be typed: NULL), after ``keep``."""
     return text.select(
+        *keep,
         "request_time",
         whole_number(F.col("id")).alias("id"),
         "name", "symbol", "currency", "price", "market_cap",
@@ -457,6 +458,29 @@ def price_rows(decoded: DataFrame) -> DataFrame:
     return typed_rows(text_rows(decoded, reject_reason(decoded).isNull()))
 
 
+def landed_rows(decoded: DataFrame) -> DataFrame:
+    """As :func:`price_rows`, each row with its ``payload_id`` and ``landed_at`` first."""
+    return typed_rows(text_rows(decoded, reject_reason(decoded).isNull(), "landed_at"), "payload_id", "landed_at")
+
+
+def freshness(decoded: DataFrame) -> DataFrame:
+    """How far each payload's newest quote lags behind its request, and how many quotes are stale.
+
+    A quote is stale if a payload with an earlier request time holds the same coin, currency and
+    quote time. Entries without a readable time are no quotes. Every payload has one row.
+    """
+    coins = decoded.select("payload_id", "request_time", F.explode_outer("elements").alias("x"))
+    entries = coins.select("payload_id", "request_time", F.col("x.e")["id"].alias("id"), F.explode_outer("x.q").alias("currency", "entry"))
+    quotes = entries.select("payload_id", "request_time", "id", "currency", instant(F.col("entry")["last_updated"]).alias("quoted"))
+    first = F.min("request_time").over(Window.partitionBy("id", "currency", "quoted"))
+    stale = F.col("quoted").isNotNull() & F.col("id").isNotNull() & (first < F.col("request_time"))
+    per_payload = quotes.withColumn("stale", stale).groupBy("payload_id").agg(
+        F.max("request_time").alias("request_time"), F.max("quoted").alias("newest_quote_time"),
+        F.count("quoted").alias("quotes"), F.count_if("stale").alias("stale_quotes"))
+    lag = F.unix_micros("request_time") - F.unix_micros("newest_quote_time")
+    return per_payload.select("payload_id", "request_time", "newest_quote_time", lag.alias("lag_us"), "quotes", "stale_quotes")
+
+
 def csv_documents(decoded: DataFrame) -> DataFrame:
     """One CSV text per payload with usable quotes: header, then one line per text row.
 
