@@ -230,9 +230,12 @@ def join_coin_key(stg: DataFrame, dim_coins_df: DataFrame) -> DataFrame:
 
 
 def join_date_key(stg: DataFrame, dim_date_df: DataFrame) -> DataFrame:
-    """Price rows with the date dimension rows of their exact quote instant."""
+    """Price rows with the date dimension rows of their exact quote instant.
+
+    The dimension grows with the prices, so it is joined as it is, without a size check that would compute it twice.
+    """
     dim = dim_date_df.select(F.col("datetime").alias("latest_prices_datetime"), "is_thai_holiday")
-    joined = left_lookup(stg, dim, [("price_date", "latest_prices_datetime")])
+    joined = stg.join(dim, F.col("price_date") == F.col("latest_prices_datetime"), "left")
     return joined.select("price_date", "latest_prices_datetime", "is_thai_holiday")
 
 
