@@ -135,3 +135,10 @@ def test_empty_tables_give_empty_results(documents):
     assert repeated_passages.remove_repeated(none).count() == 0
     assert sharding.assign_shards(none, 3, ["doc_id"]).count() == 0
     assert mixing.mixed_documents(none).count() == 0
+
+
+def test_one_line_of_each_class_is_kept(spark):
+    line = "a line of text that is long enough to count"
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, f"short\n{line}\n{line}"), (4, line.replace("text", "test")), (5, line[::-1])], "doc_id long, text string")
+    got = {(r["doc_id"], r["line_no"]): (r["n_links"], r["kept"]) for r in line_duplicates.line_classes(rows).collect()}
+    assert got == {(3, 1): (1, True), (3, 2): (1, False), (4, 0): (1, False), (5, 0): (0, True)}
