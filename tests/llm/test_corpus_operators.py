@@ -142,3 +142,13 @@ def test_one_line_of_each_class_is_kept(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, f"short\n{line}\n{line}"), (4, line.replace("text", "test")), (5, line[::-1])], "doc_id long, text string")
     got = {(r["doc_id"], r["line_no"]): (r["n_links"], r["kept"]) for r in line_duplicates.line_classes(rows).collect()}
     assert got == {(3, 1): (1, True), (3, 2): (1, False), (4, 0): (1, False), (5, 0): (0, True)}
+
+
+def test_documents_are_linked_by_every_line_they_share(spark):
+    shared = [f"{word} is a line that stands in several documents" for word in ("alpha", "second")]
+    own = [f"{'qwertyuiop'[i] * 12} only document {i} has this line {'asdfghjklz'[i] * 12}" for i in range(8)]
+    texts = [shared[0], shared[0], "\n".join(shared), shared[1], "", None, "", ""]
+    rows = spark.createDataFrame([(i, t if t is None else f"{own[i]}\n{t}") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: set(r["class_ids"]) for r in line_duplicates.document_lines(rows).collect()}
+    assert {(a, b) for a in got for b in got if a < b and got[a] & got[b]} == {(0, 1), (0, 2), (1, 2), (2, 3)}
+    assert [len(got[i]) for i in range(8)] == [1, 1, 2, 1, 0, 0, 0, 0]
