@@ -124,6 +124,40 @@ def test_similar_lines_equal_all_pairs(spark):
     assert {tuple(r) for r in line_duplicates.similar_lines(rows).collect()} == {tuple(r) for r in pairs.select("x.line_id", "y.line_id").collect()}
 
 
+def test_similar_wordings_equal_all_pairs(spark):
+    def distance(x, y):
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            before, row[0] = row[0], i
+            for j, b in enumerate(y, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+        return row[-1]
+
+    rng, lines = random.Random(2), []
+    for size in (12, 16, 24, 31, 40, 47, 60, 83, 120):
+        line = [f"word{rng.randrange(1000)}" for _ in range(size)]
+        lines.append(line)
+        for edits in range(1, size // 8 + 2):
+            for kinds in ([[]], [["put", "in"]], [["replacement"]], [[], ["added", "word"], ["other"]]):
+                x = list(line)
+                for _ in range(edits):
+                    at = rng.randrange(len(x))
+                    x[at:at + 1] = rng.choice(kinds)
+                lines.append(x)
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "line_id long, line string")
+    allowed = [max(0, min(len(x) // 10, len(x) // 8 - 1)) for x in lines]
+    want = {(i, j) for i, x in enumerate(lines) for j, y in enumerate(lines[:i + 80]) if i < j
+            and abs(len(x) - len(y)) <= min(allowed[i], allowed[j]) and distance(x, y) <= min(allowed[i], allowed[j])}
+    assert len(want) > 100
+    assert {tuple(r) for r in line_duplicates.similar_wordings(rows).collect()} == want
+
+
+def test_a_long_line_with_one_replaced_word_is_a_copy(spark):
+    line = " ".join(f"word{i}" for i in range(40))
+    rows = spark.createDataFrame([(1, line), (2, line.replace("word20", "replacement"))], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["n_links"], r["kept"]) for r in line_duplicates.line_classes(rows).collect()) == [(1, 1, True), (2, 1, False)]
+
+
 def test_components_of_long_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20], "a long, b long")
     assert {tuple(r) for r in common.components(chain).collect()} == {(i, 0 if i <= 20 else 21) for i in range(41)}
