@@ -175,7 +175,7 @@ def test_one_line_of_each_class_is_kept(spark):
     line = "a line of text that is long enough to count"
     rows = spark.createDataFrame([(1, None), (2, ""), (3, f"short\n{line}\n{line}"), (4, line.replace("text", "test")), (5, line[::-1])], "doc_id long, text string")
     got = {(r["doc_id"], r["line_no"]): (r["n_links"], r["kept"]) for r in line_duplicates.line_classes(rows).collect()}
-    assert got == {(3, 1): (1, True), (3, 2): (1, False), (4, 0): (1, False), (5, 0): (0, True)}
+    assert got == {(3, 0): (0, True), (3, 1): (1, True), (3, 2): (1, False), (4, 0): (1, False), (5, 0): (0, True)}
 
 
 def test_documents_are_linked_by_every_line_they_share(spark):
@@ -186,3 +186,11 @@ def test_documents_are_linked_by_every_line_they_share(spark):
     got = {r["doc_id"]: set(r["class_ids"]) for r in line_duplicates.document_lines(rows).collect()}
     assert {(a, b) for a in got for b in got if a < b and got[a] & got[b]} == {(0, 1), (0, 2), (1, 2), (2, 3)}
     assert [len(got[i]) for i in range(8)] == [1, 1, 2, 1, 0, 0, 0, 0]
+
+
+def test_short_lines_repeat_too(spark):
+    texts = ["All rights reserved.\nyes\n---\n\nchapter four", "All rights reserved.\nyes\n---\n\nchapter fours", "yet\nchapter flour"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r["doc_id"], r["line_no"]): (r["n_places"], r["n_links"], r["kept"]) for r in line_duplicates.line_classes(rows).collect()}
+    assert got == {(0, 0): (2, 0, True), (0, 1): (2, 0, True), (0, 4): (3, 2, True), (1, 0): (2, 0, False), (1, 1): (2, 0, False),
+                   (1, 4): (3, 1, False), (2, 0): (1, 0, True), (2, 1): (3, 1, False)}
