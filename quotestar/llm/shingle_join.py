@@ -12,6 +12,10 @@ so similar sets still meet.
 
 Sets that meet are compared whole. Within a key's sets, all are compared with one of them first; only sets that are
 not yet connected are then compared with each other.
+
+Keys that many sets use, as variants of one template do, are too costly for that. Sets that depend on them are
+indexed once more, with all subsets and all neighbours, and each gets its own allocation: units are taken by
+what they would cost in comparisons, counted over the whole index, and of two sets the cheaper one looks for the other.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotestar.llm import common, words
@@ -32,6 +36,8 @@ from quotestar.llm.near_duplicates import shingle_sets
 CHOICE = 0.15
 #: What a key of one shingle costs more than a rare one; each further shingle halves it.
 COMMON = 8.0
+#: Sets that may use a key before they are indexed anew.
+CROWD = 16
 
 
 def differences(n: int, m: int, percent: int) -> int:
@@ -52,32 +58,46 @@ def segments(band: int, percent: int) -> int:
     return int(tried[np.argmin(keys + neighbours)])
 
 
-def units(shingles: np.ndarray, sums: np.ndarray, band: int, need: int, percent: int) -> tuple[np.ndarray, int]:
-    """Keys of a sorted set in one band, and how many of them may be dropped.
+def subsets(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A sorted set cut into segments: their n + 1 bounds, hashes of the subsets, each shingle's segment and its neighbour's hash.
 
-    ``sums`` are the running sums of the shingles' hashes, so a subset's hash is a difference of two.
+    A subset's hash is a sum over its shingles, so leaving one out is a subtraction.
     """
     n = segments(band, percent)
     high = (shingles >> np.uint64(32)).astype(np.int64) * n >> 32
     bounds = np.searchsorted(high, np.arange(n + 1))
-    salts = words.mix(np.arange(1, n + 1, dtype=np.uint64) + np.uint64(band << 32))
-    sizes, subsets = np.diff(bounds), sums[bounds[1:]] - sums[bounds[:-1]] + salts
+    values = words.mix(shingles)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+    whole = sums[bounds[1:]] - sums[bounds[:-1]] + words.mix(np.arange(1, n + 1, dtype=np.uint64) + np.uint64(band << 32))
+    return bounds, whole, high, whole[high] - values
+
+
+def units(shingles: np.ndarray, band: int, need: int, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of a sorted set in one band, and how many of them may be dropped."""
+    bounds, whole, high, neighbours = subsets(shingles, band, percent)
+    n, sizes = len(whole), np.diff(bounds)
     filled = np.flatnonzero(sizes)
-    exact = words.mix(subsets[filled])
+    exact = words.mix(whole[filled])
     most = need + int(need * CHOICE)
     if len(exact) >= need:
         if len(exact) > most:
             exact = exact[np.lexsort((exact, -sizes[filled]))[:most]]
         return exact, len(exact) - need
-    with_neighbours = np.arange(min(n, need - len(exact)))
-    inner = np.arange(bounds[len(with_neighbours)])
-    deleted = subsets[high[inner]] - (sums[inner + 1] - sums[inner])
-    keys = [exact, words.mix(np.concatenate([subsets[with_neighbours], deleted]) ^ np.uint64(0x5851F42D4C957F2D))]
+    more = min(n, need - len(exact))  # segments that are indexed with their neighbours
+    keys = [exact, words.mix(np.concatenate([whole[:more], neighbours[:bounds[more]]]) ^ np.uint64(0x5851F42D4C957F2D))]
     if len(exact) + n < need:  # empty subsets are the last resort
-        keys.append(words.mix(subsets[sizes == 0]))
+        keys.append(words.mix(whole[sizes == 0]))
     return np.concatenate(keys), 0
 
 
+def bands(n: int, percent: int) -> list[tuple[int, int]]:
+    """The bands in which a set of ``n`` shingles can meet partners, its own first, and the units it needs there."""
+    band = n.bit_length() - 1
+    below = (1 << band) - 1
+    own = band, differences(n, n * 100 // percent, percent) + 1
+    return [own, (band - 1, differences(n, below, percent) + 1)] if below * 100 >= percent * n else [own]
+
+
 def _index(percent: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Size and digest of each set; keys in its own band, and in the one below if a partner can be there."""
@@ -85,17 +105,13 @@ def _index(percent: int):
         for batch in batches:
             out = {name: [] for name in ("n", "digest", "keys", "spare", "low_keys", "low_spare")}
             for shingles in shingle_sets(batch.column("text")):
-                n, keys, low = len(shingles), (None, 0), (None, 0)
+                n, found = len(shingles), []
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None
                 if n and digest not in seen:
                     seen.add(digest)
-                    band = n.bit_length() - 1
                     with np.errstate(over="ignore"):
-                        sums = np.concatenate([[np.uint64(0)], np.cumsum(words.mix(shingles))])
-                        keys = units(shingles, sums, band, differences(n, n * 100 // percent, percent) + 1, percent)
-                        below = (1 << band) - 1
-                        if below * 100 >= percent * n:
-                            low = units(shingles, sums, band - 1, differences(n, below, percent) + 1, percent)
+                        found = [units(shingles, band, need, percent) for band, need in bands(n, percent)]
+                keys, low = (*found, (None, 0), (None, 0))[:2]
                 for name, value in zip(out, (n, digest, *keys, *low), strict=True):
                     out[name].append(value if not isinstance(value, np.ndarray) else value.view(np.int64))
             if len(seen) > 1 << 20:
@@ -106,10 +122,90 @@ def _index(percent: int):
     return index
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+def _sets(percent: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets, and one byte for each of their subsets in the bands in which they can meet partners."""
+        for batch in batches:
+            found = list(shingle_sets(batch.column("text")))
+            with np.errstate(over="ignore"):
+                marks = [[(words.mix(subsets(s, band, percent)[1]) >> np.uint64(56)).astype(np.uint8).tobytes() for band, _ in bands(len(s), percent)] if len(s) else [] for s in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())), pa.array([len(s) for s in found], pa.int64()), pa.array(marks, pa.list_(pa.binary()))],
+                ["node", "shingles", "n", "marks"])
+
+    return sets
+
+
+def _near(percent: int):
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs that differ in no more subsets than similar sets can have different shingles."""
+        for batch in batches:
+            n, m, first, second = (batch.column(c).to_pylist() for c in ("n_a", "n_b", "marks_a", "marks_b"))
+            kept = []
+            for x, y, p, q in zip(n, m, first, second, strict=True):
+                band = min(x, y).bit_length() - 1
+                p, q = (z[w.bit_length() - 1 - band] if w and w.bit_length() - 1 - band < len(z) else None for z, w in ((p, x), (q, y)))
+                kept.append(p is not None and q is not None and
+                            np.count_nonzero(np.frombuffer(p, np.uint8) != np.frombuffer(q, np.uint8)) <= differences(x, y, percent))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    return near
+
+
+def _whole_index(percent: int):
+    def gathered(rows: list[tuple]) -> pa.RecordBatch:
+        sizes = [len(row[4]) for row in rows]
+        kinds = pa.int64(), pa.int64(), pa.bool_(), pa.int64()
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(np.repeat([row[k] for row in rows], sizes), kind) for k, kind in enumerate(kinds)), *(pa.array(np.concatenate([row[k] for row in rows])) for k in (4, 5, 6))],
+            ["node", "group", "low", "need", "segment", "key", "deleted"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All subsets and all one-deletion neighbours of each set, a row each."""
+        for batch in batches:
+            rows, size = [], 0
+            data, bounds = (x.to_numpy() for x in (batch.column("shingles").values, batch.column("shingles").offsets))
+            for node, group, lo, hi in zip(batch.column("node").to_pylist(), batch.column("group").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                for low, (band, need) in enumerate(bands(int(hi - lo), percent)):
+                    with np.errstate(over="ignore"):
+                        _, whole, high, neighbours = subsets(data[lo:hi].view(np.uint64), band, percent)
+                        keys = words.mix(np.concatenate([whole, neighbours])).view(np.int64)
+                    rows.append((node, group, low > 0, need, np.concatenate([np.arange(len(whole)), high]), keys, np.arange(len(keys)) >= len(whole)))
+                    size += len(keys)
+                if size > 1 << 18:
+                    yield gathered(rows)
+                    rows, size = [], 0
+            if rows:
+                yield gathered(rows)
+
+    return index
+
+
+def _allocated(crowded: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different groups that can be similar, from ``crowded(node, group, shingles)``.
+
+    For every segment a set can take none, one or both of two units: sets with the same subset, and
+    sets whose subset is one shingle larger or smaller. It takes as many as it needs, the cheapest.
+    """
+    index = common.store(crowded.select("node", "group", "shingles").mapInArrow(
+        _whole_index(percent), "node long, group long, low boolean, need long, segment long, key long, deleted boolean"), "shingle_join")
+    same = Window.partitionBy("key")
+    exact, deleted = (F.count(F.when(F.col("deleted") == x, 1)).over(same) for x in (False, True))
+    counted = index.select("node", "low", "need", "segment", "deleted", exact.alias("exact"), deleted.alias("near"))
+    costs = counted.groupBy("node", "low", "need", "segment").agg(
+        F.max(F.when(~F.col("deleted"), F.col("exact") - 1)).alias("one"), F.sum(F.when(F.col("deleted"), F.col("exact")).otherwise(F.col("near"))).alias("two"))
+    choices = costs.select("node", "low", "need", "segment", F.explode(F.array(
+        F.struct(F.lit(1).alias("units"), F.col("one").alias("cost")), F.struct(F.lit(2).alias("units"), F.greatest("one", "two").alias("cost")))).alias("x"))
+    cheapest = Window.partitionBy("node", "low").orderBy("x.cost", "x.units", "segment")
+    taken = choices.withColumn("rank", F.row_number().over(cheapest)).where("rank <= need")
+    taken = common.store(taken.groupBy("node", "low", "segment").agg(F.max("x.units").alias("units"), F.sum("x.cost").alias("cost")), "shingle_join")
+    total = taken.groupBy("node", "low").agg(F.sum("cost").alias("total"))
+    found = index.join(total, ["node", "low"]).select("key", "node", "group", "deleted", "total")
+    looking = index.join(taken.drop("cost"), ["node", "low", "segment"]).where("units = 2 or not deleted").join(total, ["node", "low"])
+    looking = looking.select("key", *(F.col(c).alias(f"own_{c}") for c in ("node", "group", "deleted", "total")), "units")
+    cheaper = F.struct("own_total", "own_node") < F.struct("total", "node")
+    equal = ~F.col("own_deleted") & ~F.col("deleted") | (F.col("units") == 2) & (F.col("own_deleted") != F.col("deleted"))
+    return looking.join(found, (looking["key"] == found["key"]) & (F.col("own_group") != F.col("group")) & cheaper & equal).select(F.col("own_node").alias("a"), F.col("node").alias("b"))
 
 
 def _meeting(index: DataFrame) -> DataFrame:
@@ -126,10 +222,12 @@ def _meeting(index: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+    """The pairs ``(a, b)`` whose whole sets are similar enough. Most others are told by their subsets alone."""
+    marks = [sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("marks").alias(f"marks_{c}")) for c in "ab"]
+    near = pairs.distinct().join(marks[0], "a").join(marks[1], "b").mapInArrow(_near(percent), "a long, b long")
     first, second = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.distinct().join(first, "a").join(second, "b")
+    return (near.join(first, "a").join(second, "b")
             .where(both * (100 + percent) >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b"))
 
 
@@ -147,29 +245,28 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     classes = common.store(shown.groupBy("digest").agg(F.min("doc_id").alias("node")), "shingle_join")
     meeting = common.store(_meeting(index).join(classes.select(F.xxhash64("digest").alias("set"), "node"), "set").select("key", "node"), "shingle_join")
     met = meeting.select(F.col("node").alias("doc_id")).distinct()
-    sets = common.store(texts.join(met, "doc_id").mapInArrow(_sets, "node long, shingles array<long>"), "shingle_join")
+    sets = common.store(texts.join(met, "doc_id").mapInArrow(_sets(percent), "node long, shingles array<long>, n long, marks array<binary>"), "shingle_join")
 
-    links, group = None, F.col("node")
+    links, grouped = None, meeting.withColumn("group", F.col("node"))
     for hub in (F.min, F.max):
-        grouped = meeting.withColumn("group", group) if links is None else _grouped(meeting, links)
-        hubs = grouped.groupBy("key").agg(hub("node").alias("a"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        hubs = _mixed(grouped, hub("node").alias("a")).select("key", "a")
         found = _links(meeting.join(hubs, "key").where("node <> a").select("a", F.col("node").alias("b")), sets, percent)
         links = common.cut(found if links is None else links.unionByName(found))
-    grouped = _grouped(meeting, links)
-    apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    apart = grouped.join(apart, "key")
-    a, b = (apart.select("key", F.col("node").alias(c), F.col("group").alias(f"group_{c}")) for c in "ab")
-    rest = a.join(b, "key").where("a < b and group_a <> group_b").select("a", "b")
-    components = common.components(links.unionByName(_links(rest, sets, percent)))
+        grouped = common.cut(meeting.join(common.components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("group")))
+    mixed = grouped.join(_mixed(grouped, F.count("*").alias("n")).select("key", "n"), "key")
+    a, b = (mixed.where(F.col("n") <= CROWD).select("key", F.col("node").alias(c), F.col("group").alias(f"group_{c}")) for c in "ab")
+    few = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))).select("a", "b")
+    crowded = sets.join(mixed.where(F.col("n") > CROWD).select("node", "group").distinct(), "node")
+    components = common.components(links.unionByName(_links(few.unionByName(_allocated(crowded, percent)), sets, percent)))
 
     labels = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return index.select("doc_id", "n_shingles", "digest").join(labels, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def _grouped(meeting: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each node's ``group``: what it is connected with so far."""
-    return meeting.join(common.components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
+def _mixed(grouped: DataFrame, *values: Column) -> DataFrame:
+    """Keys whose sets are not all connected yet, with ``values`` over their sets."""
+    return grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), *values).where("low < high")
 
 
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,14 @@ def test_large_group_of_near_copies(spark):
     assert got(spark, rows) == expected(rows)
 
 
+def test_variants_of_a_template(spark):
+    """Made-up texts that have a template in common, of which few are similar."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(130)]
+    rows = [(i, edited(base, rng.choice([1, 2, 6, 8, 12]), rng)) for i in range(300)]
+    assert got(spark, rows) == expected(rows)
+
+
 def test_odd_texts(spark):
     """Texts made up for the test."""
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One word"), (5, "one WORD"), (6, "É é"), (7, "é é"), (8, "a b c d e"), (8, "f g h i j"), (9, "F g h i J"),
