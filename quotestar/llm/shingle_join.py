@@ -26,7 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotestar.llm import common, words
@@ -247,13 +247,12 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     met = meeting.select(F.col("node").alias("doc_id")).distinct()
     sets = common.store(texts.join(met, "doc_id").mapInArrow(_sets(percent), "node long, shingles array<long>, n long, marks array<binary>"), "shingle_join")
 
-    links, grouped = None, meeting.withColumn("group", F.col("node"))
-    for hub in (F.min, F.max):
-        hubs = _mixed(grouped, hub("node").alias("a")).select("key", "a")
-        found = _links(meeting.join(hubs, "key").where("node <> a").select("a", F.col("node").alias("b")), sets, percent)
-        links = common.cut(found if links is None else links.unionByName(found))
-        grouped = common.cut(meeting.join(common.components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("group")))
-    mixed = grouped.join(_mixed(grouped, F.count("*").alias("n")).select("key", "n"), "key")
+    hubs = meeting.groupBy("key").agg(F.min("node").alias("a"))
+    links = common.cut(_links(meeting.join(hubs, "key").where("node <> a").select("a", F.col("node").alias("b")), sets, percent))
+    grouped = common.cut(meeting.join(common.components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("group")))
+    # What is not connected yet: keys of few sets are compared pair by pair, the others' sets are indexed anew.
+    many = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high")
+    mixed = grouped.join(many.select("key", "n"), "key")
     a, b = (mixed.where(F.col("n") <= CROWD).select("key", F.col("node").alias(c), F.col("group").alias(f"group_{c}")) for c in "ab")
     few = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))).select("a", "b")
     crowded = sets.join(mixed.where(F.col("n") > CROWD).select("node", "group").distinct(), "node")
@@ -264,10 +263,5 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def _mixed(grouped: DataFrame, *values: Column) -> DataFrame:
-    """Keys whose sets are not all connected yet, with ``values`` over their sets."""
-    return grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), *values).where("low < high")
-
-
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_documents(common.read_documents(spark, tables_dir))
