@@ -3,8 +3,13 @@
 import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from quotestar.functions.text import instant
 from quotestar.session import new_work_dir
-from quotestar.sources import csv_files, lake_files, listings
+from quotestar.sources import csv_files, lake_files, listings, named_files
+from quotestar.sources.tables import read_table
 from quotestar.streaming import ingest as stream_ingest
 from tests import golden
 from tests.oracle import spark_rows
@@ -57,3 +62,46 @@ def test_stream_of_landed_files(spark):
     source = listings.stream_landed_files(spark, f"{root}/landing", max_files_per_trigger=1)
     stream_ingest.start_ingest(source, folders).awaitTermination()
     assert spark_rows(stream_ingest.read_rows(spark, folders)) == Counter(golden.PRICE_ROWS)
+
+
+def test_csv_files_have_their_names_and_exact_text(spark):
+    decoded = listings.decode(_payloads(spark, golden.PAYLOADS))
+    docs = {r.payload_id: r.csv for r in listings.csv_documents(decoded).collect()}
+    root = _local(new_work_dir(spark, "test_csv_names"))
+    for _ in range(2):  # a second export adds files and touches none
+        lake_files.write_csv_documents(listings.csv_documents(decoded), root)
+    runs = sorted(os.listdir(root))
+    assert len(runs) == 2 and all(r.startswith("run-") for r in runs)
+    found = {}
+    for folder, _, names in os.walk(f"{root}/{runs[0]}"):
+        for name in names:
+            with open(f"{folder}/{name}", "rb") as file:
+                found[name] = file.read().decode()
+    assert sorted(found) == sorted(n for n in found if n.startswith("crypto-prices-20") and n.endswith(".csv"))
+    assert {int(n[:-4].rsplit("-", 1)[1]): text for n, text in found.items()} == docs
+
+
+def test_a_failed_export_leaves_nothing(spark):
+    root = _local(new_work_dir(spark, "test_csv_failure"))
+    os.makedirs(root)
+    rows = spark.range(0, 40, 1, 4).select(F.concat(F.lit("file-"), "id").alias("name"), F.when(F.col("id") == 39, F.raise_error(F.lit("made to fail"))).otherwise("x").alias("text"))
+    with pytest.raises(Exception, match="made to fail"):
+        named_files.write_named_files(rows, root)
+    assert os.listdir(root) == []
+    named_files.write_named_files(rows.where("id < 0"), root)
+    assert os.listdir(root) == []
+
+
+def test_streamed_csv_files_equal_the_direct_load(spark, sf001):
+    """Loaded a few files at a time, and again after the stream has stopped."""
+    decoded = listings.decode(read_table(spark, sf001, "listing_payloads"))
+    root = new_work_dir(spark, "test_csv_stream")
+    lake_files.write_csv_documents(listings.csv_documents(decoded), f"{root}/csv")
+    folders = stream_ingest.StreamFolders(f"{root}/loaded")
+    for _ in range(2):
+        stream_ingest.load_exported_files(spark, f"{root}/csv", folders, max_files_per_trigger=20)
+    text = listings.text_rows(decoded, listings.quotes_usable(decoded))
+    coin_time = F.col("coin_time").isNotNull() & instant(F.col("coin_time")).isNull()
+    bad = text.where(listings.untypable(text).isNotNull() | coin_time).select("payload_id").distinct()
+    assert spark_rows(stream_ingest.read_rows(spark, folders)) == spark_rows(listings.typed_rows(text.join(bad, "payload_id", "left_anti")))
+    assert spark.read.parquet(folders.rejects).count() == bad.count()
