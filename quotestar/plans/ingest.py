@@ -92,22 +92,45 @@ def quarantine_load(payloads: DataFrame, prices_path: str, quarantine_path: str)
         text.unpersist()
 
 
+def _replacements(prices_path: str) -> str:
+    return f"{prices_path.rstrip('/')}_replacements"
+
+
+def finish_replacements(spark: SparkSession, prices_path: str) -> None:
+    """Put the stored days of replacements that are not marked as done into the table.
+
+    While Spark overwrites a day, the day is missing or incomplete. A run that was cut off there has
+    stored the whole new day before, so it is written again, however far the first attempt got.
+    """
+    for name in sorted(lake.list_names(spark, _replacements(prices_path))):
+        stage = f"{_replacements(prices_path)}/{name}"
+        if lake.exists(spark, f"{stage}/days/_SUCCESS") and not lake.exists(spark, f"{stage}/done"):
+            if lake.data_files(spark, f"{stage}/days"):
+                (spark.read.parquet(f"{stage}/days").hint("rebalance", "request_date").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("request_date").parquet(prices_path))
+            lake.mark(spark, f"{stage}/done")
+
+
 def replace_batches(payloads: DataFrame, prices_path: str, rejects_path: str) -> None:
     """Load landed payloads so that each request's batch takes the place of its rows in the table.
 
     Of several payloads for one request time, the one landed last counts (ties: greatest id).
-    Only days that hold such a batch are rewritten. Their new rows are stored apart first, so a run
-    that was cut off can be repeated, and a second run leaves the table as it is.
+    Only days that hold such a batch are rewritten. Their new rows are stored apart first, and the next run
+    starts by finishing what an earlier one left, so a run that was cut off can be repeated. A second
+    run leaves the table as it is. One writer at a time is assumed.
     """
     spark = payloads.sparkSession
-    stage = session.new_work_dir(spark, "replace_batches")
+    finish_replacements(spark, prices_path)
+    number = f"{len(lake.list_names(spark, _replacements(prices_path))):08d}"
+    stage = f"{_replacements(prices_path)}/{number}"
+    landed_path = session.new_work_dir(spark, "replace_batches")
     decoded = listings.decode(spread(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        listings.landed_rows(decoded).write.parquet(f"{stage}/landed")
+        listings.landed_rows(decoded).write.parquet(landed_path)
         listings.payload_rejects(decoded).write.mode("overwrite").parquet(rejects_path)
     finally:
         decoded.unpersist()
-    landed = spark.read.parquet(f"{stage}/landed")
+    landed = spark.read.parquet(landed_path)
     latest = landed.groupBy("request_time").agg(F.max(F.struct("landed_at", "payload_id")).alias("_latest"))
     chosen = latest.select("request_time", "_latest.payload_id")
     batches = with_request_date(landed.join(chosen, ["request_time", "payload_id"]).select(*PRICE_COLUMNS))
@@ -115,8 +138,7 @@ def replace_batches(payloads: DataFrame, prices_path: str, rejects_path: str) ->
     days = chosen.select(F.to_date("request_time").alias("request_date")).distinct()
     others = table.join(days, "request_date", "left_semi").join(chosen, "request_time", "left_anti")
     lake.append(others.select(*batches.columns).unionByName(batches), f"{stage}/days", ["request_date"])
-    (spark.read.parquet(f"{stage}/days").hint("rebalance", "request_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("request_date").parquet(prices_path))
+    finish_replacements(spark, prices_path)
 
 
 # ---- Queries over a tables folder ----------------------------------------------------------

@@ -2,13 +2,15 @@
 
 * :func:`load_csv_files` types and appends each file whole or not at all and reports per
   file (loaded files' rows in one append job; rejected files write nothing).
-* :func:`idempotent_load` appends each exported path once: it keeps a ledger of loaded
-  paths beside the table and skips paths already in it, so reruns and double exports add
-  no rows.
+* :func:`idempotent_load` appends each exported path once, so reruns and double exports add no
+  rows. A load's rows and its paths are written apart and accepted together, by one rename. Its
+  files then move into the table; a run that was cut off there is finished by the next one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,30 +46,50 @@ def _materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ledger_path(prices_path: str) -> str:
-    return f"{prices_path.rstrip('/')}_loaded_paths"
+def loads_folder(prices_path: str) -> str:
+    return f"{prices_path.rstrip('/')}_loads"
+
+
+def _accepted(spark: SparkSession, prices_path: str) -> list[str]:
+    """Folders of the loads that count, each with ``rows`` still to be moved and the ``paths`` it loaded."""
+    folder = loads_folder(prices_path)
+    return [f"{folder}/{name}" for name in sorted(lake.list_names(spark, folder)) if name.startswith("load-")]
+
+
+def finish_loads(spark: SparkSession, prices_path: str) -> None:
+    """Move the files of accepted loads into the table, those that an earlier run left included."""
+    for load in _accepted(spark, prices_path):
+        for name in lake.data_files(spark, f"{load}/rows"):
+            lake.rename(spark, f"{load}/rows/{name}", f"{prices_path}/{name}")
 
 
 def idempotent_load(exports: DataFrame, prices_path: str) -> DataFrame:
-    """Load each exported path once; return the rows this run appended, with export_id."""
+    """Load each exported path once; return the rows this run appended, with export_id.
+
+    A path whose first export cannot load is remembered too and loads nothing later. One writer at
+    a time is assumed.
+    """
     spark = exports.sparkSession
-    ledger = ledger_path(prices_path)
+    finish_loads(spark, prices_path)
     candidates = csv_files.first_per_path(exports)
-    if lake.exists(spark, ledger):
-        done = bounded_broadcast(spark.read.parquet(ledger).select("path").distinct())
+    if earlier := _accepted(spark, prices_path):
+        done = bounded_broadcast(spark.read.parquet(*[f"{load}/paths" for load in earlier]).select("path").distinct())
         candidates = candidates.join(done, "path", "left_anti")
+    run = uuid.uuid4().hex
+    new = f"{loads_folder(prices_path)}/_new-{run}"
     parsed = csv_files.parse_files(candidates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = csv_files.typed_rows(parsed, "export_id")
         run_rows_path = session.new_work_dir(spark, "idempotent_load_rows")
-        rows.write.parquet(run_rows_path)
+        csv_files.typed_rows(parsed, "export_id").write.parquet(run_rows_path)
         appended = spark.read.parquet(run_rows_path)
-        lake.append(with_request_date(appended.select(*PRICE_COLUMNS)), prices_path, ["request_date"])
+        lake.append(with_request_date(appended.select(*PRICE_COLUMNS)), f"{new}/rows", ["request_date"])
         (parsed.select("path", "export_id", F.col("loadable").alias("loaded"), F.current_timestamp().alias("recorded_at"))
-         .write.mode("append").parquet(ledger))
-        return appended
+         .write.parquet(f"{new}/paths"))
     finally:
         parsed.unpersist()
+    lake.rename(spark, new, f"{loads_folder(prices_path)}/load-{run}")
+    finish_loads(spark, prices_path)
+    return appended
 
 
 # ---- Queries over a tables folder ----------------------------------------------------------

@@ -41,6 +41,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder in one step; its new parent folder is made when absent."""
+    fs, hsource = _fs_and_path(spark, source)
+    htarget = _fs_and_path(spark, target)[1]
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that tells later runs that a step is done."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths, relative to ``folder``, of the data files below it."""
+    found = []
+    for name in list_names(spark, folder):
+        if name.startswith(("_", ".")):
+            continue
+        path = f"{folder}/{name}"
+        found += [f"{name}/{inner}" for inner in data_files(spark, path)] if is_directory(spark, path) else [name]
+    return found
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write committed, ascending."""
     versions = []
