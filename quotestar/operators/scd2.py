@@ -126,19 +126,24 @@ def _changes(states: DataFrame, seeded: Column | None = None, key: Sequence[str]
     return neighbor(changes, list(key), TIME, TIME, "valid_to", "next")
 
 
-def _frozen(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
-    """Checkpoint the states that matter: each key's first of a day, and those that differ from
-    the one before in that day.
+def turning_points(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
+    """The states that matter: each key's first of a day, and those that differ from the one before in that day.
 
-    A dropped state equals the kept one before it, so the history stays the same. What is left is
-    small next to the observations, and the branches that stitch the days read it from the shared
-    checkpoint folder instead of the source.
+    A dropped state equals the kept one before it, so the history stays the same.
     """
     day = Window.partitionBy(*key, by_day(F.col(TIME))).orderBy(TIME)
     turn = F.lag(TIME).over(day).isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(day))
-    kept = states.withColumn("_turn", turn if seeded is None else turn | seeded).where("_turn").drop("_turn")
+    return states.withColumn("_turn", turn if seeded is None else turn | seeded).where("_turn").drop("_turn")
+
+
+def _frozen(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
+    """Checkpoint the turning points.
+
+    They are few next to the observations, and the branches that stitch the days read them from the
+    shared checkpoint folder instead of the source.
+    """
     ensure_checkpoint_dir(states.sparkSession)
-    return kept.checkpoint(eager=True)
+    return turning_points(states, seeded, key).checkpoint(eager=True)
 
 
 def replay(observations: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,)) -> DataFrame:

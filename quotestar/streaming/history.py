@@ -1,13 +1,15 @@
 """The coin history and the price fact kept current by streams over the price table.
 
-Each micro-batch stores its deduplicated batch states (``observations/batch_id=<id>``) and
-then updates the history:
+Each micro-batch stores its deduplicated batch states by day (``observations/batch_id=<id>``) and, for each
+key and day, the few of them at which the key's attributes turn (``points/batch_id=<id>``). Then it updates
+the history:
 
 * when every row is newer than the applied time, the open versions are merged with the
   new batches (the hourly snapshot, for any number of batches at once);
 * when rows are not newer (a batch that arrives after later ones, or a batch split across
-  micro-batches), the keys they touch are replayed from all stored states, and the other
-  keys keep their versions. The result equals a backfill over everything seen so far.
+  micro-batches), only the days they fall on are looked through again, for the keys they name. Their new
+  turning points take the place of the old ones, and the keys' versions follow from their turning
+  points. The result equals a backfill over everything seen so far.
 
 Each state is committed as history version ``batch_id + 1``. A micro-batch whose version
 is already committed is skipped, and one that failed half-way rewrites its own folders, so
@@ -19,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +47,10 @@ class HistoryStreamFolders:
     def observations(self) -> str:
         return f"{self.root}/observations"
 
+    @property
+    def points(self) -> str:
+        return f"{self.root}/points"
+
     @property
     def prices(self) -> str:
         return f"{self.root}/prices"
@@ -63,6 +69,17 @@ def _read_upto(spark: SparkSession, folder: str, batch_id: int, schema=None) ->
     return reader.parquet(folder).where(F.col("batch_id") <= batch_id).drop("batch_id")
 
 
+def _flat(states: DataFrame) -> DataFrame:
+    """Batch states with their attributes as columns, and the day they are stored under."""
+    return states.select("id", "request_time", *[F.col("state")[c].alias(c) for c in scd2.CHECK_COLUMNS], F.to_date("request_time").alias("day"))
+
+
+def _newest_points(points: DataFrame) -> DataFrame:
+    """Turning points without those that a later look through the whole day replaced."""
+    replaced = F.max(F.when(F.col("whole_day"), F.col("batch_id"))).over(Window.partitionBy("id", "day"))
+    return points.withColumn("_replaced", replaced).where(F.col("_replaced").isNull() | (F.col("batch_id") >= F.col("_replaced")))
+
+
 def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamFolders) -> bool:
     """Apply one micro-batch of price rows to the stored history. False when already applied."""
     spark = batch.sparkSession
@@ -70,21 +87,27 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
     number, history, applied = store.current(spark)
     if number is not None and number >= batch_id + 1:
         return False
-    states = scd2.batch_states(batch).select("id", "request_time", *[F.col("state")[c].alias(c) for c in scd2.CHECK_COLUMNS])
-    states.write.mode("overwrite").parquet(f"{folders.observations}/batch_id={batch_id}")
-    new = spark.read.parquet(f"{folders.observations}/batch_id={batch_id}")
-    newest = new.agg(F.unix_micros(F.max("request_time"))).first()[0]
-    if newest is None:
+    observed = f"{folders.observations}/batch_id={batch_id}"
+    _flat(scd2.batch_states(batch)).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(observed)
+    if not lake.data_files(spark, observed):
         store.commit(history, applied, batch_id + 1)
         return True
+    new = spark.read.parquet(observed)
+    newest = new.agg(F.unix_micros(F.max("request_time"))).first()[0]
     late = applied is not None and new.where(F.col("request_time") <= F.timestamp_micros(F.lit(applied))).limit(1).count() > 0
-    if not late:
-        merged = scd2.merge(history, new, applied_through=dt.datetime(1, 1, 1) if applied is None else applied)
+    seen = new
+    if late:
+        # One small row per coin and day of this micro-batch; days without any are not read.
+        touched = bounded_broadcast(new.select("id", "day").distinct())
+        seen = _read_upto(spark, folders.observations, batch_id).join(touched, ["id", "day"], "left_semi")
+    points = _flat(scd2.turning_points(scd2.batch_states(seen))).withColumn("whole_day", F.lit(late))
+    points.write.mode("overwrite").parquet(f"{folders.points}/batch_id={batch_id}")
+    if late:
+        coins = bounded_broadcast(new.select("id").distinct())
+        known = spark.read.parquet(folders.points).where(F.col("batch_id") <= batch_id).join(coins, "id", "left_semi")
+        merged = history.join(coins, "id", "left_anti").unionByName(scd2.replay(_newest_points(known)))
     else:
-        # The touched ids are one row per coin in this micro-batch: broadcast after a size check.
-        touched = bounded_broadcast(new.select("id").distinct())
-        seen = _read_upto(spark, folders.observations, batch_id).join(touched, "id", "left_semi")
-        merged = history.join(touched, "id", "left_anti").unionByName(scd2.replay(seen))
+        merged = scd2.merge(history, new, applied_through=dt.datetime(1, 1, 1) if applied is None else applied)
     store.commit(merged, newest if applied is None else max(newest, applied), batch_id + 1)
     return True
 

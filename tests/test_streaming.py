@@ -1,9 +1,13 @@
 """Streams equal their batch counterparts, also when batches arrive out of order."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from quotestar.operators import scd2
 from quotestar.schemas import LATEST_PRICES
 from quotestar.session import new_work_dir
-from quotestar.sources.tables import stream_folder
+from quotestar.sources.tables import read_table, stream_folder
 from quotestar.streaming import history as stream_history
 from tests import golden
 from tests.oracle import spark_rows
@@ -25,6 +29,33 @@ def test_history_stream_with_late_batches(spark):
     assert spark_rows(folders.store.read(spark)) == spark_rows(scd2.replay(prices))
 
 
+def test_history_of_rows_split_at_random(spark, sf001):
+    """Parts of batches arrive in any order, some of them twice; every state equals a backfill of what came so far."""
+    prices = read_table(spark, sf001, "latest_prices").where("request_time < '2024-03-01'")
+    folders = stream_history.HistoryStreamFolders(new_work_dir(spark, "test_split_stream"))
+    part = F.pmod(F.xxhash64("request_time", "id"), F.lit(5))
+    parts = [prices.where(part == k) for k in (3, 0, 4)] + [prices.where(part.isin(0, 1)), prices.where(part == 2)]
+    seen = None
+    for i, rows in enumerate(parts):
+        seen = rows if seen is None else seen.unionByName(rows)
+        assert stream_history.apply_history_batch(rows, i, folders)
+        if i in (1, 4):
+            assert spark_rows(folders.store.read(spark)) == spark_rows(scd2.replay(seen))
+    assert not stream_history.apply_history_batch(parts[-1], 4, folders)
+
+
+def test_a_late_row_reads_its_own_day_only(spark):
+    """Made-up prices: one coin over many days, then a row that arrives late."""
+    day = [(dt.datetime(2024, 1, d, h), 1, "A" if d % 7 else "B", "A", "USD", "1", "1", None, None) for d in range(1, 29) for h in range(8)]
+    late = [(dt.datetime(2024, 1, 10, 3, 30), 1, "C", "A", "USD", "1", "1", None, None)]
+    folders = stream_history.HistoryStreamFolders(new_work_dir(spark, "test_late_row"))
+    for i, rows in enumerate((day, late)):
+        stream_history.apply_history_batch(spark.createDataFrame(rows, LATEST_PRICES), i, folders)
+    points = spark.read.parquet(folders.points)
+    assert points.where("batch_id = 1").select("day").distinct().count() == 1 and points.count() < 28 + 5
+    assert spark_rows(folders.store.read(spark)) == spark_rows(scd2.replay(spark.createDataFrame(day + late, LATEST_PRICES)))
+
+
 def test_stream_folder_reads_landed_files(spark):
     root = new_work_dir(spark, "test_stream_folder")
     spark.createDataFrame(golden.PRICE_ROWS, LATEST_PRICES).write.parquet(f"{root}/landed")
