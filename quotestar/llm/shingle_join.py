@@ -38,6 +38,8 @@ CHOICE = 0.15
 COMMON = 8.0
 #: Sets that may use a key before they are indexed anew.
 CROWD = 16
+#: Units that such sets take beyond those they need. Similar sets then share more than one, which rules out most others.
+EXTRA = 4
 
 
 def differences(n: int, m: int, percent: int) -> int:
@@ -154,23 +156,23 @@ def _near(percent: int):
 
 def _whole_index(percent: int):
     def gathered(rows: list[tuple]) -> pa.RecordBatch:
-        sizes = [len(row[4]) for row in rows]
-        kinds = pa.int64(), pa.int64(), pa.bool_(), pa.int64()
+        sizes = [len(row[-1]) for row in rows]
+        kinds = pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()
         return pa.RecordBatch.from_arrays(
-            [*(pa.array(np.repeat([row[k] for row in rows], sizes), kind) for k, kind in enumerate(kinds)), *(pa.array(np.concatenate([row[k] for row in rows])) for k in (4, 5, 6))],
-            ["node", "group", "low", "need", "segment", "key", "deleted"])
+            [*(pa.array(np.repeat([row[k] for row in rows], sizes), kind) for k, kind in enumerate(kinds)), *(pa.array(np.concatenate([row[k] for row in rows])) for k in (5, 6, 7))],
+            ["node", "set", "group", "low", "need", "segment", "key", "deleted"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All subsets and all one-deletion neighbours of each set, a row each."""
         for batch in batches:
             rows, size = [], 0
             data, bounds = (x.to_numpy() for x in (batch.column("shingles").values, batch.column("shingles").offsets))
-            for node, group, lo, hi in zip(batch.column("node").to_pylist(), batch.column("group").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+            for *names, lo, hi in zip(*(batch.column(c).to_pylist() for c in ("node", "set", "group")), bounds[:-1], bounds[1:], strict=True):
                 for low, (band, need) in enumerate(bands(int(hi - lo), percent)):
                     with np.errstate(over="ignore"):
                         _, whole, high, neighbours = subsets(data[lo:hi].view(np.uint64), band, percent)
                         keys = words.mix(np.concatenate([whole, neighbours])).view(np.int64)
-                    rows.append((node, group, low > 0, need, np.concatenate([np.arange(len(whole)), high]), keys, np.arange(len(keys)) >= len(whole)))
+                    rows.append((*names, low > 0, need, np.concatenate([np.arange(len(whole)), high]), keys, np.arange(len(keys)) >= len(whole)))
                     size += len(keys)
                 if size > 1 << 18:
                     yield gathered(rows)
@@ -187,25 +189,29 @@ def _allocated(crowded: DataFrame, percent: int) -> DataFrame:
     For every segment a set can take none, one or both of two units: sets with the same subset, and
     sets whose subset is one shingle larger or smaller. It takes as many as it needs, the cheapest.
     """
-    index = common.store(crowded.select("node", "group", "shingles").mapInArrow(
-        _whole_index(percent), "node long, group long, low boolean, need long, segment long, key long, deleted boolean"), "shingle_join")
-    same = Window.partitionBy("key")
+    index = common.store(crowded.select("node", F.xxhash64("shingles").alias("set"), "group", "shingles").mapInArrow(
+        _whole_index(percent), "node long, set long, group long, low boolean, need long, segment long, key long, deleted boolean"), "shingle_join")
+    same, one = Window.partitionBy("key"), ["node", "set", "low"]
     exact, deleted = (F.count(F.when(F.col("deleted") == x, 1)).over(same) for x in (False, True))
-    counted = index.select("node", "low", "need", "segment", "deleted", exact.alias("exact"), deleted.alias("near"))
-    costs = counted.groupBy("node", "low", "need", "segment").agg(
+    counted = index.select(*one, "need", "segment", "deleted", exact.alias("exact"), deleted.alias("near"))
+    costs = counted.groupBy(*one, "need", "segment").agg(
         F.max(F.when(~F.col("deleted"), F.col("exact") - 1)).alias("one"), F.sum(F.when(F.col("deleted"), F.col("exact")).otherwise(F.col("near"))).alias("two"))
-    choices = costs.select("node", "low", "need", "segment", F.explode(F.array(
+    choices = costs.select(*one, "need", "segment", F.explode(F.array(
         F.struct(F.lit(1).alias("units"), F.col("one").alias("cost")), F.struct(F.lit(2).alias("units"), F.greatest("one", "two").alias("cost")))).alias("x"))
-    cheapest = Window.partitionBy("node", "low").orderBy("x.cost", "x.units", "segment")
-    taken = choices.withColumn("rank", F.row_number().over(cheapest)).where("rank <= need")
-    taken = common.store(taken.groupBy("node", "low", "segment").agg(F.max("x.units").alias("units"), F.sum("x.cost").alias("cost")), "shingle_join")
-    total = taken.groupBy("node", "low").agg(F.sum("cost").alias("total"))
-    found = index.join(total, ["node", "low"]).select("key", "node", "group", "deleted", "total")
-    looking = index.join(taken.drop("cost"), ["node", "low", "segment"]).where("units = 2 or not deleted").join(total, ["node", "low"])
-    looking = looking.select("key", *(F.col(c).alias(f"own_{c}") for c in ("node", "group", "deleted", "total")), "units")
-    cheaper = F.struct("own_total", "own_node") < F.struct("total", "node")
+    cheapest = Window.partitionBy(*one).orderBy("x.cost", "x.units", "segment")
+    taken = choices.withColumn("rank", F.row_number().over(cheapest)).where(F.col("rank") <= F.col("need") + EXTRA)
+    taken = common.store(taken.groupBy(*one, "need", "segment").agg(F.max("x.units").alias("units"), F.sum("x.cost").alias("cost")), "shingle_join")
+    # Differences can spoil need - 1 units; similar sets share all others.
+    total = taken.groupBy(*one).agg(F.sum("cost").alias("total"), (F.sum("units") - F.max("need") + 1).alias("least"))
+    found = index.join(total, one).select("key", "node", "set", "group", "deleted", "total")
+    looking = index.join(taken.drop("cost", "need"), [*one, "segment"]).where("units = 2 or not deleted").join(total, one)
+    looking = looking.select("key", "low", "units", "least", *(F.col(c).alias(f"own_{c}") for c in ("node", "set", "group", "deleted", "total")))
+    cheaper = F.struct("own_total", "own_node", "own_set") < F.struct("total", "node", "set")
     equal = ~F.col("own_deleted") & ~F.col("deleted") | (F.col("units") == 2) & (F.col("own_deleted") != F.col("deleted"))
-    return looking.join(found, (looking["key"] == found["key"]) & (F.col("own_group") != F.col("group")) & cheaper & equal).select(F.col("own_node").alias("a"), F.col("node").alias("b"))
+    met = looking.join(found, (looking["key"] == found["key"]) & (F.col("own_group") != F.col("group")) & cheaper & equal)
+    shared = F.sum(F.when(F.col("own_deleted") | F.col("deleted"), 1).otherwise(F.col("units")))
+    return (met.groupBy(F.col("own_node").alias("a"), F.col("node").alias("b"), "own_set", "set", "low").agg(shared.alias("shared"), F.first("least").alias("least"))
+            .where("shared >= least").select("a", "b"))
 
 
 def _meeting(index: DataFrame) -> DataFrame:

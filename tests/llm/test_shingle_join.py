@@ -77,6 +77,8 @@ def test_variants_of_a_template(spark):
     base = [f"w{i}" for i in range(130)]
     rows = [(i, edited(base, rng.choice([1, 2, 6, 8, 12]), rng)) for i in range(300)]
     assert got(spark, rows) == expected(rows)
+    rows = [(i % 280, text) for i, text in rows]  # some ids have two texts
+    assert {(r[0], r[2]) for r in got(spark, rows)} == {(r[0], r[2]) for r in expected(rows)}
 
 
 def test_odd_texts(spark):
