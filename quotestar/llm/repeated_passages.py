@@ -215,4 +215,6 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, gram: int = GRAM
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return remove_repeated(common.read_documents(spark, tables_dir)).drop("kept")
+    """All documents without their repeated passages; a character that a cut falls into becomes U+FFFD in ``kept_text``."""
+    cleaned = remove_repeated(common.read_documents(spark, tables_dir))
+    return cleaned.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
