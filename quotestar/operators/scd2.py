@@ -175,33 +175,35 @@ def replay_runs(landed: DataFrame, run: str) -> DataFrame:
     return replay(stamped)
 
 
+def advance(opened: DataFrame, observations: DataFrame,
+            applied_through: dt.datetime | int | Column,
+            checks: list[str] = CHECK_COLUMNS) -> DataFrame:
+    """Versions that the batches newer than ``applied_through`` leave of the open versions: closed, new and still open ones.
+
+    Each open version seeds its key's timeline, so the new batches are compared with it exactly
+    as a run after each batch would. ``applied_through`` is best given in microseconds since 1970: a
+    datetime without a zone is read in the local zone, where an hour can come twice.
+    """
+    newest = F.timestamp_micros(F.lit(applied_through)) if isinstance(applied_through, int) else F.lit(applied_through)
+    new = batch_states(observations.where(F.col(TIME) > newest), checks).withColumn("_seed", F.lit(False))
+    seeds = opened.select(
+        F.col("id").alias(KEY), F.col("valid_from").alias(TIME),
+        F.struct(*[F.col(c) for c in checks]).alias("state"), F.lit(True).alias("_seed"))
+    timeline = _frozen(seeds.unionByName(new), seeded=F.col("_seed"))
+    return _versions(_changes(timeline, seeded=F.col("_seed")), checks).select(*HISTORY_COLUMNS)
+
+
 def merge(history: DataFrame, observations: DataFrame,
           applied_through: dt.datetime | int | None = None,
           checks: list[str] = CHECK_COLUMNS) -> DataFrame:
-    """Apply the batches of ``observations`` newer than ``applied_through`` to ``history``.
+    """Apply the batches of ``observations`` newer than ``applied_through`` to ``history``; closed versions pass through.
 
-    Closed versions pass through untouched. Each open version seeds its key's timeline, so
-    the new batches are compared with it exactly as a run after each batch would.
-    ``applied_through`` is best given in microseconds since 1970: a datetime without a zone is
-    read in the local zone, where an hour can come twice.
+    Without ``applied_through``, the newest version start stands in for it.
     """
-    if isinstance(applied_through, int):
-        newest = F.timestamp_micros(F.lit(applied_through))
-    elif applied_through is not None:
-        newest = F.lit(applied_through)
-    else:
-        # Without a stored watermark, the newest version start stands in for it.
-        newest = F.coalesce(history.agg(F.max("valid_from")).scalar(),
-                            F.lit(dt.datetime(1, 1, 1)).cast("timestamp"))
-    obs = observations.where(F.col(TIME) > newest)
-    new = batch_states(obs, checks).withColumn("_seed", F.lit(False))
-    opened = history.where(F.col("valid_to").isNull()).select(
-        F.col("id").alias(KEY), F.col("valid_from").alias(TIME),
-        F.struct(*[F.col(c) for c in checks]).alias("state"), F.lit(True).alias("_seed"))
-    timeline = _frozen(opened.unionByName(new), seeded=F.col("_seed"))
-    merged = _versions(_changes(timeline, seeded=F.col("_seed")), checks)
+    if applied_through is None:
+        applied_through = F.coalesce(history.agg(F.max("valid_from")).scalar(), F.lit(dt.datetime(1, 1, 1)).cast("timestamp"))
     closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    return closed.unionByName(merged.select(*HISTORY_COLUMNS))
+    return closed.unionByName(advance(history.where(F.col("valid_to").isNull()), observations, applied_through, checks))
 
 
 def empty_history(spark) -> DataFrame:

@@ -1,9 +1,13 @@
 """The stored coin history and the jobs that build and update it.
 
-A history store keeps each state as a new version (``<root>/versions/v=<n>``) together
-with the newest request time applied so far (``<root>/applied/v=<n>``, one row): a batch
-that changes nothing leaves no trace in the versions, yet must not be applied twice. The
-applied-time table is written last, so a state is visible only once both are committed.
+A state of the history adds one folder, ``<root>/versions/v=<n>``: the open versions, of which there
+is one a coin, and the versions closed since the state before. Closed versions stay where they were
+first written, so an hourly merge costs what it changes, however long the history is.
+
+``<root>/applied/v=<n>`` holds one row about the state: the newest request time applied so far (a
+batch that changes nothing leaves no trace in the versions, yet must not be applied twice) and the
+folders that its closed versions stand in. It is written last, so a state is visible only once it is
+whole, and what an interrupted write left behind is never read.
 """
 
 from __future__ import annotations
@@ -35,6 +39,21 @@ def _scd2_snapshot_sql() -> str:
 SCD2_SNAPSHOT_SQL = _scd2_snapshot_sql()
 
 
+#: States whose closed versions may stand in folders of their own before they are written together.
+PARTS = 100
+
+_STORED = "id long, name string, symbol string, currency string, valid_from timestamp, valid_to timestamp, updated_at timestamp, scd_id string, open boolean"
+
+
+@dataclass
+class State:
+    """A committed state: its number, the time applied through in microseconds, and the folders it consists of."""
+    number: int
+    applied: int | None
+    parts: list[int]
+    redone: list[int]
+
+
 @dataclass
 class HistoryStore:
     root: str
@@ -47,33 +66,73 @@ class HistoryStore:
     def applied(self) -> str:
         return f"{self.root}/applied"
 
-    def current(self, spark: SparkSession) -> tuple[int | None, DataFrame, int | None]:
-        """(version number, history, applied-through time in microseconds) of the newest committed state."""
+    @property
+    def redone(self) -> str:
+        return f"{self.root}/redone"
+
+    def state(self, spark: SparkSession) -> State | None:
+        """The newest committed state."""
         numbers = lake.committed_versions(spark, self.applied)
         if not numbers:
-            return None, scd2.empty_history(spark), None
-        n = numbers[-1]
-        history = spark.read.schema(scd2.HISTORY_SCHEMA).parquet(lake.version_path(self.versions, n))
-        applied = spark.read.parquet(lake.version_path(self.applied, n)).select(F.unix_micros("applied_through")).first()[0]
-        return n, history, applied
-
-    def commit(self, history: DataFrame, applied_through: int | None, number: int | None = None) -> int:
+            return None
+        row = spark.read.parquet(lake.version_path(self.applied, numbers[-1])).select(F.unix_micros("applied_through"), "parts", "redone").first()
+        return State(numbers[-1], *row)
+
+    def _parts(self, spark: SparkSession, root: str, numbers: list[int], schema: str) -> DataFrame:
+        return spark.read.schema(f"{schema}, v long").option("basePath", root).parquet(*[lake.version_path(root, n) for n in numbers])
+
+    def open_versions(self, spark: SparkSession, state: State | None) -> DataFrame:
+        """Versions without an end; no closed version is read."""
+        if state is None:
+            return scd2.empty_history(spark)
+        return self._parts(spark, self.versions, [state.number], _STORED).where("open").select(*scd2.HISTORY_COLUMNS)
+
+    def closed_versions(self, spark: SparkSession, state: State | None) -> DataFrame:
+        """Versions with an end, but for those that a later state derived anew."""
+        if state is None:
+            return scd2.empty_history(spark)
+        closed = self._parts(spark, self.versions, state.parts, _STORED).where("not open")
+        if state.redone:
+            since = self._parts(spark, self.redone, state.redone, "id long").groupBy("id").agg(F.max("v").alias("_since"))
+            closed = closed.join(since, "id", "left").where(F.col("_since").isNull() | (F.col("v") >= F.col("_since")))
+        return closed.select(*scd2.HISTORY_COLUMNS)
+
+    def commit(self, versions: DataFrame, applied_through: int | None, number: int | None = None,
+               before: State | None = None, redone: DataFrame | None = None) -> int:
         """Store a new state and return its number.
 
+        ``versions`` holds all open versions and those closed since the state ``before``, or the whole
+        history if there is none. ``redone`` lists coins (``id``) whose closed versions are all among
+        ``versions``, in place of those stored earlier. After ``PARTS`` states the closed versions are
+        written together once, so that a reader opens few folders.
+
         Without ``number`` the state gets a fresh one past every folder. A stream passes its
         batch number, and a replayed batch rewrites that state.
         """
-        spark = history.sparkSession
+        spark = versions.sparkSession
         replace = number is not None
         if number is None:
             number = lake.next_version(spark, self.versions, self.applied)
-        lake.write_version(history.select(*scd2.HISTORY_COLUMNS), self.versions, number, replace=replace)
-        applied = spark.range(1).select(F.timestamp_micros(F.lit(applied_through).cast("long")).alias("applied_through"))
-        lake.write_version(applied, self.applied, number, replace=replace)
+        parts, redone_parts = (before.parts, before.redone) if before else ([], [])
+        if len(parts) >= PARTS:
+            earlier = self.closed_versions(spark, before)
+            versions = versions.unionByName(earlier if redone is None else earlier.join(redone, "id", "left_anti"))
+            parts, redone_parts, redone = [], [], None
+        if redone is not None:
+            lake.write_version(redone.select("id"), self.redone, number, replace=replace)
+            redone_parts = [*redone_parts, number]
+        stored = versions.select(*scd2.HISTORY_COLUMNS, F.col("valid_to").isNull().alias("open"))
+        lake.write_version(stored, self.versions, number, partition_by=["open"], replace=replace)
+        about = spark.range(1).select(
+            F.timestamp_micros(F.lit(applied_through).cast("long")).alias("applied_through"),
+            *[F.array(*map(F.lit, numbers)).cast("array<long>").alias(name) for name, numbers in (("parts", [*parts, number]), ("redone", redone_parts))])
+        lake.write_version(about, self.applied, number, replace=replace)
         return number
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.current(spark)[1]
+        """The whole history as of the newest state."""
+        state = self.state(spark)
+        return self.open_versions(spark, state).unionByName(self.closed_versions(spark, state))
 
 
 def newest_time(observations: DataFrame, floor: int | None = None) -> int | None:
@@ -92,9 +151,11 @@ def backfill(store: HistoryStore, prices: DataFrame) -> int:
 
 def snapshot(store: HistoryStore, batches: DataFrame) -> int:
     """Merge the batches newer than the stored applied time into the stored history."""
-    _, history, applied = store.current(batches.sparkSession)
-    merged = scd2.merge(history, batches, applied_through=dt.datetime(1, 1, 1) if applied is None else applied)
-    return store.commit(merged, newest_time(batches, applied))
+    spark = batches.sparkSession
+    state = store.state(spark)
+    applied = state.applied if state else None
+    changed = scd2.advance(store.open_versions(spark, state), batches, dt.datetime(1, 1, 1) if applied is None else applied)
+    return store.commit(changed, newest_time(batches, applied), before=state)
 
 
 def month_starts(prices: DataFrame) -> list[int]:

@@ -11,6 +11,8 @@ the history:
   turning points take the place of the old ones, and the keys' versions follow from their turning
   points. The result equals a backfill over everything seen so far.
 
+Versions closed earlier stay as they are stored, but for those of the coins that late rows name.
+
 Each state is committed as history version ``batch_id + 1``. A micro-batch whose version
 is already committed is skipped, and one that failed half-way rewrites its own folders, so
 reprocessing a micro-batch changes nothing.
@@ -84,13 +86,15 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
     """Apply one micro-batch of price rows to the stored history. False when already applied."""
     spark = batch.sparkSession
     store = folders.store
-    number, history, applied = store.current(spark)
-    if number is not None and number >= batch_id + 1:
+    state = store.state(spark)
+    if state and state.number >= batch_id + 1:
         return False
+    applied = state.applied if state else None
+    opened = store.open_versions(spark, state)
     observed = f"{folders.observations}/batch_id={batch_id}"
     _flat(scd2.batch_states(batch)).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(observed)
     if not lake.data_files(spark, observed):
-        store.commit(history, applied, batch_id + 1)
+        store.commit(opened, applied, batch_id + 1, before=state)
         return True
     new = spark.read.parquet(observed)
     newest = new.agg(F.unix_micros(F.max("request_time"))).first()[0]
@@ -103,12 +107,14 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
     points = _flat(scd2.turning_points(scd2.batch_states(seen))).withColumn("whole_day", F.lit(late))
     points.write.mode("overwrite").parquet(f"{folders.points}/batch_id={batch_id}")
     if late:
-        coins = bounded_broadcast(new.select("id").distinct())
+        redone = new.select("id").distinct()
+        coins = bounded_broadcast(redone)
         known = spark.read.parquet(folders.points).where(F.col("batch_id") <= batch_id).join(coins, "id", "left_semi")
-        merged = history.join(coins, "id", "left_anti").unionByName(scd2.replay(_newest_points(known)))
+        changed = opened.join(coins, "id", "left_anti").unionByName(scd2.replay(_newest_points(known)))
     else:
-        merged = scd2.merge(history, new, applied_through=dt.datetime(1, 1, 1) if applied is None else applied)
-    store.commit(merged, newest if applied is None else max(newest, applied), batch_id + 1)
+        redone = None
+        changed = scd2.advance(opened, new, dt.datetime(1, 1, 1) if applied is None else applied)
+    store.commit(changed, newest if applied is None else max(newest, applied), batch_id + 1, before=state, redone=redone)
     return True
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotestar.operators import scd2
-from quotestar.plans import marts, staging
+from quotestar.plans import history, marts, staging
 from quotestar.plans.history import HistoryStore, backfill, fold, snapshot
 from quotestar.schemas import HOLIDAYS, LATEST_PRICES
 from quotestar.session import new_work_dir
@@ -29,14 +29,14 @@ def test_golden_replay(prices):
 
 
 def test_merging_batch_by_batch_equals_replay(spark, prices):
-    history = scd2.empty_history(spark)
+    merged = scd2.empty_history(spark)
     applied = None
     for t in (golden.T1, golden.T2, golden.T3):
-        history = scd2.merge(history, prices.where(F.col("request_time") == t), applied_through=applied or dt.datetime(1, 1, 1))
+        merged = scd2.merge(merged, prices.where(F.col("request_time") == t), applied_through=applied or dt.datetime(1, 1, 1))
         applied = t
-    assert spark_rows(history) == spark_rows(scd2.replay(prices))
-    again = scd2.merge(history, prices, applied_through=applied)
-    assert spark_rows(again) == spark_rows(history)
+    assert spark_rows(merged) == spark_rows(scd2.replay(prices))
+    again = scd2.merge(merged, prices, applied_through=applied)
+    assert spark_rows(again) == spark_rows(merged)
 
 
 def test_store_fold_and_snapshot(spark, prices):
@@ -48,6 +48,36 @@ def test_store_fold_and_snapshot(spark, prices):
     assert spark_rows(store.read(spark)) == before
 
 
+def test_a_merge_stores_only_what_it_closes(spark, prices):
+    store = HistoryStore(new_work_dir(spark, "test_closed_once"))
+    backfill(store, prices.where(F.col("request_time") <= golden.T2))
+    closed = scd2.replay(prices.where(F.col("request_time") <= golden.T2)).where("valid_to is not null").count()
+    number = snapshot(store, prices)
+    stored = spark.read.parquet(f"{store.versions}/v={number:08d}")
+    assert closed > 0
+    assert spark_rows(stored.where("not open").select("valid_to")) == Counter({(golden.T3,): sum(v[5] == golden.T3 for v in golden.HISTORY)})
+    assert _versions(store.read(spark)) == Counter(golden.HISTORY)
+
+
+def test_a_state_cut_off_while_it_was_written_is_never_read(spark, prices):
+    store = HistoryStore(new_work_dir(spark, "test_cut_off"))
+    backfill(store, prices.where(F.col("request_time") == golden.T1))
+    whole = store.state(spark)
+    scd2.replay(prices).withColumn("open", F.col("valid_to").isNull()).write.partitionBy("open").parquet(f"{store.versions}/v={whole.number + 1:08d}")
+    assert store.state(spark) == whole
+    snapshot(store, prices)
+    assert _versions(store.read(spark)) == Counter(golden.HISTORY)
+
+
+def test_closed_versions_are_written_together_after_many_states(spark, prices, monkeypatch):
+    monkeypatch.setattr(history, "PARTS", 2)
+    store = HistoryStore(new_work_dir(spark, "test_parts"))
+    for t in (golden.T1, golden.T2, golden.T3):
+        snapshot(store, prices.where(F.col("request_time") == t))
+    assert len(store.state(spark).parts) == 1
+    assert _versions(store.read(spark)) == Counter(golden.HISTORY)
+
+
 def test_snapshot_seen_once_keeps_stale_versions(spark, prices):
     store = HistoryStore(new_work_dir(spark, "test_once"))
     snapshot(store, prices.where(F.col("request_time") == golden.T3))
