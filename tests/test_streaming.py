@@ -9,6 +9,7 @@ from quotestar.schemas import LATEST_PRICES
 from quotestar.session import new_work_dir
 from quotestar.sources.tables import read_table, stream_folder
 from quotestar.streaming import history as stream_history
+from quotestar.streaming import ingest as stream_ingest
 from tests import golden
 from tests.oracle import spark_rows
 
@@ -63,3 +64,20 @@ def test_stream_folder_reads_landed_files(spark):
         .queryName("landed_prices").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("landed_prices").count() == len(golden.PRICE_ROWS)
+
+
+def test_micro_batches_are_joined_without_doubling_rows(spark):
+    prices = spark.createDataFrame(golden.PRICE_ROWS, LATEST_PRICES).coalesce(1)
+    folders = stream_ingest.StreamFolders(new_work_dir(spark, "test_join_files"))
+    write = lambda i: stream_ingest.with_request_date(prices).write.partitionBy("request_date").parquet(f"{folders.rows}/batch_id={i}")
+    want = spark_rows(prices)
+    for i, spans in enumerate([[(0, 0)], [(0, 1)], [(0, 1), (2, 2)], [(0, 3)]]):
+        write(i)
+        assert stream_ingest.join_small_files(spark, folders) == spans
+        assert spark_rows(stream_ingest.read_rows(spark, folders)) == {row: n * (i + 1) for row, n in want.items()}
+    assert stream_ingest.join_small_files(spark, folders) == [(0, 3)]
+    days = prices.select(F.to_date("request_time")).distinct().count()
+    assert len(stream_ingest.read_rows(spark, folders).inputFiles()) == days
+    write(4)
+    spark.range(1).write.parquet(f"{folders.joined}/span=4_4")  # a run that was cut off before its list of folders
+    assert stream_ingest.read_rows(spark, folders).count() == 5 * prices.count()
