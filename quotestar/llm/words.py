@@ -110,3 +110,15 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(mix((sums[ends] - sums[starts]) * powers(_INVERSE, hi - lo)[starts]))
         places.append(starts + lo)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), rows)
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over 64-bit ``values`` from which ``span_hashes`` tells the hash of any span of them."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * powers(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans [start, end); equal spans have equal hashes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
