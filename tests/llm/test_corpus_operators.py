@@ -94,6 +94,17 @@ def test_leaks_with_replaced_words_are_found(spark, documents, texts):
     assert decontamination.clean_documents(documents, tests).columns == documents.columns
 
 
+def test_leaks_of_equal_items_and_of_several_passes(spark, documents, texts, monkeypatch):
+    items = [(k, " ".join(texts[k % 3 + 10].split()[:18])) for k in range(6)]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    sought, seeds = [], decontamination._seeds
+    monkeypatch.setattr(decontamination, "_seeds", lambda rows, words: (sought.append(rows.count()) if words == "item" else None) or seeds(rows, words))
+    found = lambda **options: sorted((r["doc_id"], r["item_id"], r["n_equal"], r["at"]) for r in decontamination.find_leaks(documents, tests, **options).collect())
+    assert found() == sorted((k % 3 + 10, k, 18, 0) for k in range(6))
+    assert sought == [3]  # equal items are looked for once
+    assert found(seeds=40) == found()
+
+
 def test_rule_measures_equal_plain_counts(documents, texts):
     def repeats(words):
         windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
