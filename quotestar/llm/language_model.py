@@ -7,7 +7,8 @@ One more component continues the present word as the corpus's frequent words go
 Texts are scored in blocks. Each block attends to itself, under a causal mask, and to the block before
 it: windows overlap, and every subword is scored once.
 
-Word counts cover all training documents; the model is fitted on a sample of them.
+Word counts cover all training documents. The model starts from a fit on some of them and then learns
+from every one: each task reads its documents, and what the tasks learned is added up.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Places of a block, width of a subword's vector, width of the hidden layer, mixture components.
 BLOCK, WIDTH, HIDDEN, PARTS = 8, 16, 16, 24
-#: Documents the weights are fitted on, at most about so many.
+#: Documents the model starts from, at most about so many, before it learns from all.
 SAMPLE = 3000
+#: Blocks of one step, and its size, when all documents are read.
+STEP, RATE = 2048, 0.002
+#: Sums are whole numbers of this fraction, so that they do not depend on the order of the tasks.
+FRACTION = float(1 << 20)
 #: Words whose counts every task holds; those of all others are joined.
 FREQUENT = 1 << 18
 
@@ -175,6 +180,15 @@ def blocks(ids: np.ndarray, sizes: np.ndarray, end: int, chances: np.ndarray, en
     return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), paths.reshape(-1, BLOCK), first, np.repeat(np.arange(len(sizes)), each)
 
 
+def add_rows(sums: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of ``sums`` at its place; places may repeat."""
+    order = np.argsort(places, kind="stable")
+    places = places[order]
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    if len(first):
+        sums[places[first]] += np.add.reduceat(values[order], first, axis=0)
+
+
 _AGO = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)  # distance from each query to each key
 _FUTURE = np.where(_AGO < 0, np.float32(-1e9), np.float32(0))
 
@@ -244,10 +258,26 @@ class AttentionModel:
         g["qkv"] = flat.T @ dqkv
         dx += dqkv @ w["qkv"].T
         g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], inputs.reshape(-1), dx)
+        add_rows(g["embed"], inputs.reshape(-1), dx)
         return g, shares, float(-np.log(chance[real]).mean())
 
 
+class Adam:
+    """Steps down the slopes of a model's weights, scaled by their recent size."""
+
+    def __init__(self, model: AttentionModel):
+        self.weights, self.steps = model.weights, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
+
+    def step(self, slopes: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for k, slope in slopes.items():
+            m, v = self.moments[k]
+            m += 0.1 * (slope - m)
+            v += 0.01 * (slope * slope - v)
+            self.weights[k] -= (rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-8)).astype(np.float32)
+
+
 def fit(inputs: np.ndarray, targets: np.ndarray, paths: np.ndarray, first: np.ndarray, vocabulary: int, steps: int = 500, batch: int = 768, seed: int = 2) -> AttentionModel:
     """Fit the weights by Adam and the components by expectation-maximisation over the same batches.
 
@@ -259,7 +289,7 @@ def fit(inputs: np.ndarray, targets: np.ndarray, paths: np.ndarray, first: np.nd
     counts = np.bincount(targets[targets >= 0], minlength=vocabulary) + 0.5
     common_ = (counts / counts.sum()).astype(np.float32)[:, None]
     mass = common_ * random.gamma(1, 1, (vocabulary, PARTS)).astype(np.float32) * batch * BLOCK
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
+    adam = Adam(model)
     for step in range(1, steps + 1 if len(inputs) else 1):
         model.parts = 0.97 * mass / mass.sum(0) + 0.03 * common_
         start = int(random.integers(0, max(1, len(inputs) - batch)))
@@ -270,19 +300,14 @@ def fit(inputs: np.ndarray, targets: np.ndarray, paths: np.ndarray, first: np.nd
         keep = 1 - 1 / (step + 8) if step < steps // 4 else 1 - 4 / (step + 8)
         mass *= np.float32(keep)
         real = targets[part].reshape(-1) >= 0
-        np.add.at(mass, targets[part].reshape(-1)[real], shares[real, :PARTS])
-        rate = 0.02 * min(1, step / 20) * (1 - 0.9 * step / steps)
-        for k, slope in g.items():
-            m, v = moments[k]
-            m += 0.1 * (slope - m)
-            v += 0.01 * (slope * slope - v)
-            model.weights[k] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        add_rows(mass, targets[part].reshape(-1)[real], shares[real, :PARTS])
+        adam.step(g, 0.02 * min(1, step / 20) * (1 - 0.9 * step / steps))
     model.parts = (0.97 * mass / mass.sum(0) + 0.03 * common_).astype(np.float32)
     return model
 
 
-def fit_sample(texts: pa.Array, subwords: Subwords, keys: np.ndarray, times: np.ndarray, spelling: tuple[np.ndarray, np.ndarray], ends: int) -> AttentionModel:
-    """Fit on texts whose own words are first taken out of the counts, so that they are as good as new."""
+def lessons(texts: pa.Array, subwords: Subwords, keys: np.ndarray, times: np.ndarray, spelling: tuple[np.ndarray, np.ndarray], ends: int) -> tuple[np.ndarray, ...]:
+    """Blocks of texts whose own words are first taken out of the counts, so that they are as good as new."""
     found, places, bounds, spelled = distinct_words(texts)
     ids, cuts = subwords.encode(spelled)
     order = np.argsort(found)
@@ -290,8 +315,70 @@ def fit_sample(texts: pa.Array, subwords: Subwords, keys: np.ndarray, times: np.
     own = np.bincount(places, minlength=len(found))[at] * (found[at] == keys) if len(found) else np.zeros(len(keys))
     others = WordPaths(*spelling, np.maximum(times - own, 0), max(ends - len(texts), 1), subwords.end + 1)
     sizes = np.concatenate([[0], np.cumsum(np.diff(cuts)[places])])
-    parts = blocks(ragged(ids, cuts, places), np.diff(sizes[bounds]), subwords.end, *others.read(ids, cuts, places, bounds))
-    return fit(*parts[:4], subwords.end + 1)
+    return blocks(ragged(ids, cuts, places), np.diff(sizes[bounds]), subwords.end, *others.read(ids, cuts, places, bounds))[:4]
+
+
+def _learned(start: AttentionModel, subwords: Subwords, *counts):
+    """Rows of what a task learned: for each subword and each part of the other weights, sums to add up.
+
+    A subword's row has the change of its vector, times the blocks read, its share in each component and how
+    often it came. Row -1 has the number of blocks.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = AttentionModel(subwords.end + 1)
+        model.parts, model.weights = start.parts, {k: v.copy() for k, v in start.weights.items()}
+        adam, seen, read = Adam(model), np.zeros((subwords.end + 1, PARTS + 1)), 0
+        for batch in batches:
+            texts = batch.column("text")
+            some = max(1, -(-len(texts) // 4))  # the others teach how words are spelled out
+            for lo in range(0, len(texts), some):
+                inputs, targets, paths, first = lessons(texts.slice(lo, some), subwords, *counts)
+                for k in range(0, len(inputs), STEP):
+                    part, head = slice(k, k + STEP), first[k:k + STEP].copy()
+                    head[:1] = True
+                    slopes, shares, _ = model.gradients(inputs[part], targets[part], paths[part], head)
+                    real = np.flatnonzero(targets[part].reshape(-1) >= 0)
+                    shares[:, PARTS] = 1
+                    add_rows(seen, targets[part].reshape(-1)[real], shares[real])
+                    adam.step(slopes, RATE)
+                read += len(inputs)
+        moved = {k: (v - start.weights[k]).astype(float) * read for k, v in model.weights.items()}
+        rows = np.column_stack([moved.pop("embed"), seen])
+        other = np.concatenate([v.reshape(-1) for v in moved.values()])
+        other = np.pad(other, (0, -len(other) % rows.shape[1])).reshape(-1, rows.shape[1])
+        used = np.flatnonzero(rows.any(1))
+        rows = np.concatenate([np.full((1, rows.shape[1]), read), rows[used], other])
+        names = np.concatenate([[-1], used, len(seen) + np.arange(len(other))])
+        sums = pa.array(np.rint(rows * FRACTION).astype(np.int64).reshape(-1))
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), sums)], ["row", "sums"])
+
+    return learn
+
+
+def learn_from_all(texts: DataFrame, start: AttentionModel, subwords: Subwords, *counts) -> AttentionModel:
+    """The model after one pass over every text.
+
+    Each task starts from the same model. Weights move by the mean of the tasks' changes, by blocks read; components
+    become the subwords' shares in them over all texts, and keep a part of the distribution of all subwords.
+    """
+    width = WIDTH + PARTS + 1
+    found = (texts.select("text").mapInArrow(_learned(start, subwords, *counts), "row long, sums array<long>")
+             .groupBy("row").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(width)]).toArrow())
+    sums = np.zeros((subwords.end + 2 + -(-sum(v.size for k, v in start.weights.items() if k != "embed") // width), width))
+    sums[found.column("row").to_numpy()] = np.column_stack([found.column(f"s{i}").to_numpy() for i in range(width)]) / FRACTION
+    read = sums[-1, 0]
+    if not read:
+        return start
+    model = AttentionModel(subwords.end + 1)
+    subword, other = sums[:subwords.end + 1], sums[subwords.end + 1:-1].reshape(-1)
+    moved = {"embed": subword[:, :WIDTH]}
+    for k, v in start.weights.items():
+        if k != "embed":
+            moved[k], other = other[:v.size].reshape(v.shape), other[v.size:]
+    model.weights = {k: (v + moved[k] / read).astype(np.float32) for k, v in start.weights.items()}
+    mass, counts = subword[:, WIDTH:-1] + start.parts, subword[:, -1:] + 0.5
+    model.parts = (0.97 * mass / mass.sum(0) + 0.03 * counts / counts.sum()).astype(np.float32)
+    return model
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,7 +444,8 @@ def score_documents(documents: DataFrame, subwords: Subwords, sample: int = SAMP
     share = min(0.25, sample / max(ends, 1))  # the others teach how words are spelled out
     drawn = taught.where(F.pmod(F.xxhash64(F.lit("model"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text").toArrow().column("text").combine_chunks()
     read = drawn if isinstance(drawn, pa.Array) else pa.concat_arrays([pa.array([], pa.string()), *drawn.chunks])
-    model = fit_sample(read, subwords, keys, times, spelling, ends)
+    counts = keys, times, spelling, ends
+    model = learn_from_all(taught, fit(*lessons(read, subwords, *counts), subwords.end + 1), subwords, *counts)
     paths = WordPaths(*spelling, times, ends, subwords.end + 1)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_frequent long, worth double, score double, rare array<long>"

@@ -39,3 +39,23 @@ def test_every_subword_is_scored_once_and_probabilities_add_up():
     for k in range(50):
         whole += 10 ** model.log10(inputs, np.full_like(targets, k), np.full(paths.shape, 1 / 50, np.float32), first).reshape(-1)
     assert whole == pytest.approx(1, abs=1e-3)
+
+
+def test_the_model_learns_from_every_training_document(spark):
+    import base64
+
+    import numpy as np
+
+    subwords = language_model.Subwords(b"\n".join(base64.b64encode(bytes([k])) + b" %d" % k for k in range(256)))
+    taught = spark.range(400, numPartitions=4).selectExpr("'the cat sat on the mat' AS text")
+    words = np.empty(0, np.uint64), np.empty(0), subwords.encode([]), 400
+    start = language_model.AttentionModel(257)
+    inputs, targets, paths, first = language_model.lessons(taught.limit(8).toArrow().column("text").combine_chunks(), subwords, *words)
+    before = start.log10(inputs, targets, paths, first).sum()
+    learned = language_model.learn_from_all(taught, start, subwords, *words)
+    after = learned.log10(inputs, targets, paths, first).sum()
+    assert after > before / 2
+    assert np.array_equal(language_model.learn_from_all(taught, start, subwords, *words).parts, learned.parts)
+    documents = taught.selectExpr("monotonically_increasing_id() AS doc_id", "text", "false AS held_out")
+    unstarted = language_model.score_documents(documents, subwords, sample=0).agg(F.avg("score")).first()[0]
+    assert unstarted > -25  # a model that has learned nothing gives about -35
