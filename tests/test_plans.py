@@ -65,3 +65,12 @@ def test_newest_time_reads_only_the_newest_day(spark):
     prices.write.partitionBy("request_date").parquet(f"{root}/latest_prices.parquet")
     assert star.run_max_request_time(spark, root).first().max_time == golden.T3
     assert sorted(r.id for r in star.run_latest_batch(spark, root).collect()) == [1, 2, 3]
+
+
+def test_parsing_tasks_follow_the_input(spark):
+    from quotestar.sources.tables import PIECES, spread
+
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(1000, numPartitions=1)).rdd.getNumPartitions() == max(cores, PIECES)
+    assert spread(spark.range(1000, numPartitions=3 * cores)).rdd.getNumPartitions() == 3 * cores * PIECES
+    assert spread(spark.range(1000, numPartitions=3 * cores), pieces=1).rdd.getNumPartitions() == 3 * cores
