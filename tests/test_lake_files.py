@@ -52,6 +52,23 @@ def test_archive_and_csv_files_round_trip(spark):
     assert spark_rows(spark.read.parquet(f"{root}/loaded").drop("request_date")) == Counter(golden.PRICE_ROWS)
 
 
+def test_archive_holds_each_response_as_a_file_of_its_batch(spark):
+    """Also those landed twice under one id, and those that a second run adds."""
+    decoded = listings.decode(_payloads(spark, golden.PAYLOADS))
+    root = _local(new_work_dir(spark, "test_archive_files"))
+    for rows in (decoded.unionByName(decoded).coalesce(1), decoded):
+        lake_files.write_archive(rows, root)
+    found = []
+    for folder, _, names in os.walk(root):
+        for name in names:
+            assert name.endswith(".json")
+            with open(f"{folder}/{name}", "rb") as file:
+                found.append((os.path.basename(folder), file.read().decode()))
+    archived = lake_files.read_archive(spark, root).collect()
+    assert Counter(text for _, text in found) == Counter(golden.PAYLOADS * 3)
+    assert Counter(found) == Counter((f"batch={r.batch}", r.payload) for r in archived)
+
+
 def test_stream_of_landed_files(spark):
     root = _local(new_work_dir(spark, "test_landed_stream"))
     os.makedirs(f"{root}/landing")
