@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotestar.functions.text import instant
 from quotestar.session import new_work_dir
-from quotestar.sources import csv_files, lake_files, listings, named_files
+from quotestar.sources import csv_files, lake, lake_files, listings, named_files
 from quotestar.sources.tables import read_table
 from quotestar.streaming import ingest as stream_ingest
 from tests import golden
@@ -109,6 +109,17 @@ def test_a_failed_export_leaves_nothing(spark):
     assert os.listdir(root) == []
 
 
+def test_csv_files_of_a_day_are_stored_together(spark):
+    """However many tasks parse them, one file holds the few rows of a day."""
+    docs = listings.csv_documents(listings.decode(_payloads(spark, golden.PAYLOADS)))
+    files = docs.select(F.col("payload_id").alias("export_id"), F.lit("made-up.csv").alias("path"), F.current_timestamp().alias("exported_at"), F.col("csv").alias("body"))
+    folders = stream_ingest.StreamFolders(new_work_dir(spark, "test_csv_days"))
+    stream_ingest.load_csv_batch(files.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(8)))).repartition(8, "copy"), 0, folders)
+    stored = lake.data_files(spark, f"{folders.rows}/batch_id=0")
+    assert len(stored) == len({name.split("/")[0] for name in stored})
+    assert spark_rows(stream_ingest.read_rows(spark, folders)) == Counter(golden.PRICE_ROWS * 8)
+
+
 def test_streamed_csv_files_equal_the_direct_load(spark, sf001):
     """Loaded a few files at a time, and again after the stream has stopped."""
     decoded = listings.decode(read_table(spark, sf001, "listing_payloads"))
