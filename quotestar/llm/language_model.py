@@ -65,6 +65,14 @@ class Subwords:
         bounds = np.cumsum([0, *map(len, found)])
         return np.fromiter((x for ids in found for x in ids), np.int32, bounds[-1]), bounds
 
+    def spell(self, found: np.ndarray, spelled: list[str], keys: np.ndarray, spelling: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with their hashes; those among the sorted ``keys`` take their ids from ``spelling``."""
+        at, known = look_up(keys, found)
+        new, cuts = self.encode([spelled[i] for i in np.flatnonzero(~known).tolist()])
+        ids, bounds = np.concatenate([spelling[0], new]), np.concatenate([spelling[1], cuts[1:] + len(spelling[0])])
+        picks = np.where(known, at, len(keys) - 1 + np.cumsum(~known))
+        return ragged(ids, bounds, picks), np.concatenate([[0], np.cumsum(np.diff(bounds)[picks])])
+
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Hashes of the distinct words, each word's place among them, bounds of each text's words, spellings."""
@@ -150,6 +158,12 @@ class WordPaths:
         return found.astype(np.float32), np.where(np.isnan(ends), self.overall[-1], ends * self.end).astype(np.float32)
 
 
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted hash stands in the sorted ``keys``, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
 def ragged(values: np.ndarray, bounds: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """The slices values[bounds[p]:bounds[p + 1]] for all picks, end to end."""
     sizes = (bounds[1:] - bounds[:-1])[picks]
@@ -182,7 +196,7 @@ def blocks(ids: np.ndarray, sizes: np.ndarray, end: int, chances: np.ndarray, en
 
 def add_rows(sums: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
     """Add each row of ``values`` to the row of ``sums`` at its place; places may repeat."""
-    order = np.argsort(places, kind="stable")
+    order = np.argsort(places.astype(np.uint16) if len(sums) <= 1 << 16 else places, kind="stable")  # short keys sort in linear time
     places = places[order]
     first = np.flatnonzero(np.diff(places, prepend=-1))
     if len(first):
@@ -215,8 +229,12 @@ class AttentionModel:
     def _forward(self, inputs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
         x = w["embed"][inputs]
-        q, k, v = np.split((x.reshape(-1, WIDTH) @ w["qkv"]).reshape(*inputs.shape, -1), 3, axis=2)
-        keys, values = (np.concatenate([np.concatenate([y[-1:], y[:-1]]), y], 1) for y in (k, v))
+        qkv = np.zeros((len(inputs) + 1, BLOCK, 3 * WIDTH), np.float32)  # an empty block stands before the first
+        np.matmul(x.reshape(-1, WIDTH), w["qkv"], out=qkv[1:].reshape(-1, 3 * WIDTH))
+        q = qkv[1:, :, :WIDTH]
+        # Each block sees the one before it and itself: views that overlap, so nothing is copied.
+        pairs = np.lib.stride_tricks.as_strided(qkv, (len(inputs), 2 * BLOCK, 3 * WIDTH), qkv.strides, writeable=False)
+        keys, values = pairs[..., WIDTH:2 * WIDTH], pairs[..., 2 * WIDTH:]
         near = np.matmul(q, keys.transpose(0, 2, 1))
         near *= np.float32(WIDTH**-0.5)
         near += w["ago"][np.maximum(_AGO, 0)] + _FUTURE
@@ -239,22 +257,31 @@ class AttentionModel:
         weight /= near[..., None]
         mixture /= whole[:, None]
         real = (targets.reshape(-1) >= 0)[:, None]
-        joint = mixture * np.column_stack([self.parts[targets.reshape(-1)], paths.reshape(-1)])
-        chance = joint.sum(1, keepdims=True)
-        shares = joint / chance * real
-        d = (mixture * real - shares) / real.sum()
+        shares = np.empty_like(mixture)
+        np.multiply(mixture[:, :PARTS], self.parts[targets.reshape(-1)], out=shares[:, :PARTS])
+        np.multiply(mixture[:, PARTS], paths.reshape(-1), out=shares[:, PARTS])
+        chance = (shares @ np.ones(PARTS + 1, np.float32))[:, None]
+        shares *= real / chance
+        mixture *= real
+        d = (mixture - shares) * np.float32(1 / max(real.sum(), 1))  # all slopes stay in single precision
         g = {"out": hidden.T @ d, "prior": d.sum(0)}
-        d = d @ w["out"].T * (1 - hidden * hidden)
+        d = d @ w["out"].T
+        d *= 1 - hidden * hidden
         flat, seen = x.reshape(-1, WIDTH), seen.reshape(-1, WIDTH)
         g |= {"own": flat.T @ d, "seen": seen.T @ d, "bias": d.sum(0)}
         dx, dseen = d @ w["own"].T, (d @ w["seen"].T).reshape(x.shape)
-        dweight = np.matmul(dseen, values.transpose(0, 2, 1))
-        dnear = weight * (dweight - (dweight * weight).sum(-1, keepdims=True))
+        dnear = np.matmul(dseen, values.transpose(0, 2, 1))
+        dnear -= np.einsum("ijk,ijk->ij", dnear, weight)[..., None]
+        dnear *= weight
         g["ago"] = np.bincount(np.maximum(_AGO, 0).reshape(-1), dnear.sum(0).reshape(-1), 2 * BLOCK).astype(np.float32)
         dnear *= np.float32(WIDTH**-0.5)
-        dq, dkeys, dvalues = np.matmul(dnear, keys), np.matmul(dnear.transpose(0, 2, 1), q), np.matmul(weight.transpose(0, 2, 1), dseen)
-        dk, dv = (y[:, BLOCK:] + np.concatenate([y[1:, :BLOCK], y[:1, :BLOCK]]) for y in (dkeys, dvalues))
-        dqkv = np.concatenate([dq, dk, dv], 2).reshape(-1, 3 * WIDTH)
+        dqkv = np.empty((*inputs.shape, 3 * WIDTH), np.float32)
+        np.matmul(dnear, keys, out=dqkv[..., :WIDTH])
+        for k, slopes in enumerate((np.matmul(dnear.transpose(0, 2, 1), q), np.matmul(weight.transpose(0, 2, 1), dseen)), 1):
+            part = dqkv[..., k * WIDTH:(k + 1) * WIDTH]
+            part[:] = slopes[:, BLOCK:]
+            part[:-1] += slopes[1:, :BLOCK]
+        dqkv = dqkv.reshape(-1, 3 * WIDTH)
         g["qkv"] = flat.T @ dqkv
         dx += dqkv @ w["qkv"].T
         g["embed"] = np.zeros_like(w["embed"])
@@ -273,9 +300,17 @@ class Adam:
         self.steps += 1
         for k, slope in slopes.items():
             m, v = self.moments[k]
-            m += 0.1 * (slope - m)
-            v += 0.01 * (slope * slope - v)
-            self.weights[k] -= (rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-8)).astype(np.float32)
+            m *= 0.9
+            m += 0.1 * slope
+            v *= 0.99
+            slope *= slope
+            slope *= 0.01
+            v += slope
+            size = np.sqrt(v, out=slope)
+            size += 1e-8 * (1 - 0.99**self.steps) ** 0.5
+            np.divide(m, size, out=size)
+            size *= rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+            self.weights[k] -= size
 
 
 def fit(inputs: np.ndarray, targets: np.ndarray, paths: np.ndarray, first: np.ndarray, vocabulary: int, steps: int = 500, batch: int = 768, seed: int = 2) -> AttentionModel:
@@ -309,10 +344,9 @@ def fit(inputs: np.ndarray, targets: np.ndarray, paths: np.ndarray, first: np.nd
 def lessons(texts: pa.Array, subwords: Subwords, keys: np.ndarray, times: np.ndarray, spelling: tuple[np.ndarray, np.ndarray], ends: int) -> tuple[np.ndarray, ...]:
     """Blocks of texts whose own words are first taken out of the counts, so that they are as good as new."""
     found, places, bounds, spelled = distinct_words(texts)
-    ids, cuts = subwords.encode(spelled)
-    order = np.argsort(found)
-    at = order[np.minimum(np.searchsorted(found, keys, sorter=order), len(found) - 1)] if len(found) else np.zeros(len(keys), int)
-    own = np.bincount(places, minlength=len(found))[at] * (found[at] == keys) if len(found) else np.zeros(len(keys))
+    ids, cuts = subwords.spell(found, spelled, keys, spelling)
+    at, known = look_up(keys, found)
+    own = np.bincount(at[known], np.bincount(places, minlength=len(found))[known], len(keys))
     others = WordPaths(*spelling, np.maximum(times - own, 0), max(ends - len(texts), 1), subwords.end + 1)
     sizes = np.concatenate([[0], np.cumsum(np.diff(cuts)[places])])
     return blocks(ragged(ids, cuts, places), np.diff(sizes[bounds]), subwords.end, *others.read(ids, cuts, places, bounds))[:4]
@@ -387,13 +421,12 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(spelled, pa.string()), pa.array(np.bincount(places, minlength=len(found)))], ["key", "word", "n"])
 
 
-def _scores(subwords: Subwords, model: AttentionModel, paths: WordPaths, frequent: np.ndarray, times: np.ndarray):
+def _scores(subwords: Subwords, model: AttentionModel, paths: WordPaths, frequent: np.ndarray, times: np.ndarray, spelling: tuple[np.ndarray, np.ndarray]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, places, bounds, spelled = distinct_words(batch.column("text"))
-            ids, cuts = subwords.encode(spelled)
-            at = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
-            known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
+            ids, cuts = subwords.spell(found, spelled, frequent, spelling)
+            at, known = look_up(frequent, found)
             worth = np.where(known, np.log10(times[at] + 1.0), 0) if len(frequent) else np.zeros(len(found))
             n = np.diff(bounds)
             owner = np.repeat(np.arange(len(n)), n)
@@ -437,8 +470,8 @@ def score_documents(documents: DataFrame, subwords: Subwords, sample: int = SAMP
     kinds, tokens = by_word.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     ends = taught.count()
     top = by_word.orderBy(F.desc("n"), "key").limit(frequent).toArrow()
+    top = top.take(np.argsort(top.column("key").to_numpy().view(np.uint64)))
     keys, times = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy().astype(np.float64)
-    order = np.argsort(keys)
     spelling = subwords.encode(top.column("word").to_pylist())
 
     share = min(0.25, sample / max(ends, 1))  # the others teach how words are spelled out
@@ -449,7 +482,7 @@ def score_documents(documents: DataFrame, subwords: Subwords, sample: int = SAMP
     paths = WordPaths(*spelling, times, ends, subwords.end + 1)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_frequent long, worth double, score double, rare array<long>"
-    scorer = _scores(subwords, model, paths, keys[order], times[order])
+    scorer = _scores(subwords, model, paths, keys, times, spelling)
     scored = common.store(texts.mapInArrow(scorer, schema), "language_model").withColumn("row", F.monotonically_increasing_id())
     known = (scored.select("row", F.explode("rare").alias("key")).join(by_word, "key")
              .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_worth")))

@@ -59,3 +59,33 @@ def test_the_model_learns_from_every_training_document(spark):
     documents = taught.selectExpr("monotonically_increasing_id() AS doc_id", "text", "false AS held_out")
     unstarted = language_model.score_documents(documents, subwords, sample=0).agg(F.avg("score")).first()[0]
     assert unstarted > -25  # a model that has learned nothing gives about -35
+
+
+def test_slopes_are_right_and_in_single_precision():
+    import numpy as np
+
+    random = np.random.default_rng(3)
+    model = language_model.AttentionModel(50)
+    model.parts = random.dirichlet(np.ones(50), language_model.PARTS).T.astype(np.float32)
+    blocks = language_model.blocks(random.integers(0, 49, 60).astype(np.int32), np.array([35, 25]), 49, np.full(60, 0.1), np.full(2, 0.1))[:4]
+    slopes, shares, _ = model.gradients(*blocks)
+    assert {shares.dtype, *(slope.dtype for slope in slopes.values())} == {np.dtype(np.float32)}
+    for name, slope in slopes.items():
+        way, weights = slope / np.linalg.norm(slope), model.weights[name]
+        means = []
+        for step in (0.01, -0.01):
+            model.weights[name] = weights + np.float32(step) * way
+            means.append(model.gradients(*blocks)[2])
+        model.weights[name] = weights
+        assert (means[0] - means[1]) / 0.02 == pytest.approx(np.linalg.norm(slope), rel=0.05, abs=1e-4)
+
+
+def test_known_words_are_spelled_as_new_ones():
+    import base64
+
+    import numpy as np
+
+    subwords = language_model.Subwords(b"\n".join(base64.b64encode(bytes([k])) + b" %d" % k for k in range(256)))
+    keys, found = np.array([3, 5, 9], np.uint64), np.array([9, 4, 3, 10], np.uint64)
+    got = subwords.spell(found, ["mat", "a", "cat", "sits"], keys, subwords.encode(["cat", "dog", "mat"]))
+    assert [x.tolist() for x in got] == [x.tolist() for x in subwords.encode(["mat", "a", "cat", "sits"])]
