Coin history: move states once to find changes, look through late days in place

Symptom: snapshot_restart shuffles many times its input when price rows arrive late, and broadcasts one row per coin and day.
Evidence: Over 2.3 million price rows on six cores it wrote 1,366 MB of shuffle data and read 1,509 MB, in 312 CPU seconds. The same states were laid out by day up to seven times for one micro-batch.
Fix: Each day's first state now carries the state that the day ends in, so one row per coin and day is compared across days instead of joining all states with a summary. Late days are laid out by coin and day once, without a broadcast of coins and days, and stored turning points are not grouped again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1900 -> 1567 s, shuffle 11.80 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 583 -> 268 MB; at 6 GB of input CPU 7875 -> 5901 s, shuffle 58.89 -> 30.81 GB, spill 0.00 -> 0.00 GB, read 14.71 -> 12.64 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 889 -> 436 MB.

@@ -18,7 +18,7 @@ way, seeded with its open versions; merging one batch is the hourly snapshot.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +30,7 @@ from quotestar.session import ensure_checkpoint_dir
 
 KEY = "id"
 TIME = "request_time"
+DAY = "day"
 CHECK_COLUMNS = ["name", "symbol", "currency"]
 
 HISTORY_SCHEMA = StructType([
@@ -84,23 +85,30 @@ def scd_id(key: Sequence[str], valid_from: Column) -> Column:
                              F.date_format(valid_from, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")))
 
 
-def batch_states(observations: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,)) -> DataFrame:
-    """One row per (key, batch) with its checked values as ``state``; conflicts fail.
+def batch_states(observations: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,),
+                 day: Column | None = None) -> DataFrame:
+    """One row per (key, batch) with the batch's ``day`` and its checked values as ``state``; conflicts fail.
 
     Rows are grouped on (key, batch), so a hot key spreads over its batches and the
-    min/max are combined map-side before the shuffle.
+    min/max are combined map-side before the shuffle. ``day`` names a column that holds the day
+    already: rows that are laid out by key and day are then grouped where they are.
     """
     state = F.struct(*[F.col(c) for c in checks])
     grouped = (observations
                .where(reduce(Column.__and__, [F.col(k).isNotNull() for k in key]))
-               .groupBy(*key, TIME)
+               .groupBy(*key, (by_day(F.col(TIME)) if day is None else day).alias(DAY), TIME)
                .agg(F.min(state).alias("_lo"), F.max(state).alias("_hi")))
     checked = F.when(
         ~F.col("_lo").eqNullSafe(F.col("_hi")),
         F.raise_error(F.concat(F.lit(f"two different rows for {', '.join(key)} "), F.concat_ws(", ", *[F.col(k).cast("string") for k in key]),
                                F.lit(" in the batch at "), F.col(TIME).cast("string"))),
     ).otherwise(F.col("_lo"))
-    return grouped.select(*key, TIME, checked.alias("state"))
+    return grouped.select(*key, DAY, TIME, checked.alias("state"))
+
+
+def stored_states(stored: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,)) -> DataFrame:
+    """As :func:`batch_states`, of rows that hold one row per (key, batch) already, with its ``day``."""
+    return stored.select(*key, DAY, TIME, F.struct(*[F.col(c) for c in checks]).alias("state"))
 
 
 def _versions(changes: DataFrame, checks: Sequence[str], key: Sequence[str] = (KEY,)) -> DataFrame:
@@ -116,14 +124,18 @@ def _versions(changes: DataFrame, checks: Sequence[str], key: Sequence[str] = (K
     )
 
 
-def _changes(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
-    """Keep the states that differ from the key's previous state, then close each at the next."""
-    marked = neighbor(states, list(key), TIME, "state", "_prev", "prev")
-    keep = ~F.col("state").eqNullSafe(F.col("_prev"))
-    if seeded is not None:
-        keep = keep | seeded
-    changes = marked.where(keep).drop("_prev")
-    return neighbor(changes, list(key), TIME, TIME, "valid_to", "next")
+def _changes(points: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
+    """Keep the states that differ from the key's previous state, then close each at the next.
+
+    Within a day, every turning point but the first is a change. The first ones are compared with the state
+    that the key's day before ended in, so only one row a key and day is moved.
+    """
+    first = F.col("_end").isNotNull()
+    before = F.lag("_end").over(Window.partitionBy(*key).orderBy(DAY))
+    differs = ~F.col("state").eqNullSafe(F.col("_before"))
+    kept = points.where(first).withColumn("_before", before).where(differs if seeded is None else differs | seeded)
+    columns = [*key, TIME, "state"]
+    return neighbor(kept.select(columns).unionByName(points.where(~first).select(columns)), list(key), TIME, TIME, "valid_to", "next")
 
 
 def turning_points(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
@@ -131,7 +143,7 @@ def turning_points(states: DataFrame, seeded: Column | None = None, key: Sequenc
 
     A dropped state equals the kept one before it, so the history stays the same.
     """
-    day = Window.partitionBy(*key, by_day(F.col(TIME))).orderBy(TIME)
+    day = Window.partitionBy(*key, DAY).orderBy(TIME)
     turn = F.lag(TIME).over(day).isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(day))
     return states.withColumn("_turn", turn if seeded is None else turn | seeded).where("_turn").drop("_turn")
 
@@ -140,19 +152,25 @@ def _frozen(states: DataFrame, seeded: Column | None = None, key: Sequence[str]
     """Checkpoint the turning points.
 
     They are few next to the observations, and the branches that stitch the days read them from the
-    shared checkpoint folder instead of the source.
+    shared checkpoint folder instead of the source. A day's first one also holds the state that the day
+    ends in, as ``_end``.
     """
     ensure_checkpoint_dir(states.sparkSession)
-    return turning_points(states, seeded, key).checkpoint(eager=True)
+    day = Window.partitionBy(*key, DAY).orderBy(TIME)
+    last = F.last("state").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ending = states.withColumn("_end", F.when(F.lag(TIME).over(day).isNull(), last))
+    return turning_points(ending, seeded, key).checkpoint(eager=True)
 
 
-def replay(observations: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,)) -> DataFrame:
+def replay(observations: DataFrame, checks: Sequence[str] = CHECK_COLUMNS, key: Sequence[str] = (KEY,),
+           states: Callable[..., DataFrame] = batch_states) -> DataFrame:
     """History that a snapshot after every batch of ``observations`` would build.
 
     ``key`` names the columns that identify a member, such as id and currency for listings that
-    quote one coin in several currencies. Rows with a NULL among them are left out.
+    quote one coin in several currencies. Rows with a NULL among them are left out. ``states`` is
+    :func:`stored_states` for rows that need not be compared and grouped again.
     """
-    return _versions(_changes(_frozen(batch_states(observations, checks, key), key=key), key=key), checks, key)
+    return _versions(_changes(_frozen(states(observations, checks, key), key=key), key=key), checks, key)
 
 
 def replay_runs(landed: DataFrame, run: str) -> DataFrame:
@@ -177,17 +195,19 @@ def replay_runs(landed: DataFrame, run: str) -> DataFrame:
 
 def advance(opened: DataFrame, observations: DataFrame,
             applied_through: dt.datetime | int | Column,
-            checks: list[str] = CHECK_COLUMNS) -> DataFrame:
+            checks: list[str] = CHECK_COLUMNS,
+            states: Callable[..., DataFrame] = batch_states) -> DataFrame:
     """Versions that the batches newer than ``applied_through`` leave of the open versions: closed, new and still open ones.
 
     Each open version seeds its key's timeline, so the new batches are compared with it exactly
     as a run after each batch would. ``applied_through`` is best given in microseconds since 1970: a
-    datetime without a zone is read in the local zone, where an hour can come twice.
+    datetime without a zone is read in the local zone, where an hour can come twice. ``states`` is as
+    in :func:`replay`.
     """
     newest = F.timestamp_micros(F.lit(applied_through)) if isinstance(applied_through, int) else F.lit(applied_through)
-    new = batch_states(observations.where(F.col(TIME) > newest), checks).withColumn("_seed", F.lit(False))
+    new = states(observations.where(F.col(TIME) > newest), checks).withColumn("_seed", F.lit(False))
     seeds = opened.select(
-        F.col("id").alias(KEY), F.col("valid_from").alias(TIME),
+        F.col("id").alias(KEY), by_day(F.col("valid_from")).alias(DAY), F.col("valid_from").alias(TIME),
         F.struct(*[F.col(c) for c in checks]).alias("state"), F.lit(True).alias("_seed"))
     timeline = _frozen(seeds.unionByName(new), seeded=F.col("_seed"))
     return _versions(_changes(timeline, seeded=F.col("_seed")), checks).select(*HISTORY_COLUMNS)

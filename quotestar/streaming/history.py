@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,7 @@ from quotestar.operators.lookup import bounded_broadcast
 from quotestar.plans import marts, staging
 from quotestar.plans.history import HistoryStore
 from quotestar.schemas import LATEST_PRICES, PRICE_COLUMNS
+from quotestar.session import ensure_checkpoint_dir
 from quotestar.sources import lake
 from quotestar.sources.tables import stream_table, table_path
 from quotestar.streaming.ingest import BatchFunction
@@ -68,17 +69,22 @@ class HistoryStreamFolders:
 
 def _read_upto(spark: SparkSession, folder: str, batch_id: int, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(folder).where(F.col("batch_id") <= batch_id).drop("batch_id")
+    return reader.parquet(folder).where(F.col("batch_id") <= batch_id)
+
+
+def _whole_day() -> WindowSpec:
+    """All rows of a coin's day, ordered as the turning points are found, so that they are sorted once."""
+    return Window.partitionBy("id", "day").orderBy("request_time").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _flat(states: DataFrame) -> DataFrame:
     """Batch states with their attributes as columns, and the day they are stored under."""
-    return states.select("id", "request_time", *[F.col("state")[c].alias(c) for c in scd2.CHECK_COLUMNS], F.to_date("request_time").alias("day"))
+    return states.select("id", "request_time", *[F.col("state")[c].alias(c) for c in scd2.CHECK_COLUMNS], "day")
 
 
 def _newest_points(points: DataFrame) -> DataFrame:
     """Turning points without those that a later look through the whole day replaced."""
-    replaced = F.max(F.when(F.col("whole_day"), F.col("batch_id"))).over(Window.partitionBy("id", "day"))
+    replaced = F.max(F.when(F.col("whole_day"), F.col("batch_id"))).over(_whole_day())
     return points.withColumn("_replaced", replaced).where(F.col("_replaced").isNull() | (F.col("batch_id") >= F.col("_replaced")))
 
 
@@ -97,22 +103,26 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
         store.commit(opened, applied, batch_id + 1, before=state)
         return True
     new = spark.read.parquet(observed)
-    newest = new.agg(F.unix_micros(F.max("request_time"))).first()[0]
-    late = applied is not None and new.where(F.col("request_time") <= F.timestamp_micros(F.lit(applied))).limit(1).count() > 0
-    seen = new
-    if late:
-        # One small row per coin and day of this micro-batch; days without any are not read.
-        touched = bounded_broadcast(new.select("id", "day").distinct())
-        seen = _read_upto(spark, folders.observations, batch_id).join(touched, ["id", "day"], "left_semi")
-    points = _flat(scd2.turning_points(scd2.batch_states(seen))).withColumn("whole_day", F.lit(late))
-    points.write.mode("overwrite").parquet(f"{folders.points}/batch_id={batch_id}")
+    oldest, newest, days = new.agg(F.unix_micros(F.min("request_time")), F.unix_micros(F.max("request_time")), F.collect_set("day")).first()
+    late = applied is not None and oldest <= applied
+    found = f"{folders.points}/batch_id={batch_id}"
     if late:
-        redone = new.select("id").distinct()
+        ensure_checkpoint_dir(spark)
+        redone = new.select("id").distinct().checkpoint()
         coins = bounded_broadcast(redone)
-        known = spark.read.parquet(folders.points).where(F.col("batch_id") <= batch_id).join(coins, "id", "left_semi")
-        changed = opened.join(coins, "id", "left_anti").unionByName(scd2.replay(_newest_points(known)))
+        # Only the days of this micro-batch are read again, and only its coins' rows are moved.
+        seen = _read_upto(spark, folders.observations, batch_id).where(F.col("day").isin(days)).join(coins, "id", "left_semi")
+        touched = seen.withColumn("_newest", F.max("batch_id").over(_whole_day())).where(F.col("_newest") == batch_id)
+        states = scd2.batch_states(touched, day=F.col("day"))
     else:
         redone = None
+        states = scd2.batch_states(new)
+    _flat(scd2.turning_points(states)).withColumn("whole_day", F.lit(late)).write.mode("overwrite").parquet(found)
+    if late:
+        known = _read_upto(spark, folders.points, batch_id).join(coins, "id", "left_semi")
+        replayed = scd2.replay(_newest_points(known), states=scd2.stored_states)
+        changed = opened.join(coins, "id", "left_anti").unionByName(replayed)
+    else:
         changed = scd2.advance(opened, new, dt.datetime(1, 1, 1) if applied is None else applied)
     store.commit(changed, newest if applied is None else max(newest, applied), batch_id + 1, before=state, redone=redone)
     return True
@@ -139,7 +149,7 @@ def apply_star_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamFold
         return
     apply_history_batch(batch, batch_id, folders)
     batch.select(*PRICE_COLUMNS).write.mode("overwrite").parquet(f"{folders.prices}/batch_id={batch_id}")
-    prices = _read_upto(spark, folders.prices, batch_id, LATEST_PRICES)
+    prices = _read_upto(spark, folders.prices, batch_id, LATEST_PRICES).drop("batch_id")
     holidays = spark.read.parquet(holidays_path)
     number = batch_id + 1
     history = folders.store.read(spark)

@@ -28,6 +28,12 @@ def test_golden_replay(prices):
     assert _versions(scd2.replay(prices)) == Counter(golden.HISTORY)
 
 
+def test_states_are_moved_once_to_compare_them_across_days(prices):
+    """Each use of the changes moves the states by coin; all that is moved after it are the changes."""
+    plan = scd2.replay(prices)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 6
+
+
 def test_merging_batch_by_batch_equals_replay(spark, prices):
     merged = scd2.empty_history(spark)
     applied = None

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotestar.operators import scd2
@@ -57,6 +58,24 @@ def test_a_late_row_reads_its_own_day_only(spark):
     assert spark_rows(folders.store.read(spark)) == spark_rows(scd2.replay(spark.createDataFrame(day + late, LATEST_PRICES)))
 
 
+def test_late_rows_beside_repeated_rows_and_rows_without_id(spark):
+    """Made-up prices: rows come again in later micro-batches, change within a day, or name no coin."""
+    at = lambda d, h: dt.datetime(2024, 1, d, h)
+    row = lambda t, i, name: (t, i, name, None, "USD", "1", "1", None, None)
+    parts = [[row(at(3, 5), 1, "A"), row(at(3, 5), 1, "A"), row(at(3, 9), 1, "A"), row(at(5, 1), 2, None), row(at(4, 1), None, "X")],
+             [row(at(3, 7), 1, "B"), row(at(3, 9), 1, "A"), row(at(1, 2), 3, "C"), row(at(2, 1), None, "Y")],
+             [row(at(6, 1), 1, "A"), row(at(6, 2), 2, "D"), row(at(6, 3), 2, None)],
+             [row(at(6, 2), 1, "E"), row(at(4, 8), 2, "D"), row(at(5, 1), 2, None)]]
+    folders = stream_history.HistoryStreamFolders(new_work_dir(spark, "test_late_odd_rows"))
+    seen = []
+    for i, rows in enumerate(parts):
+        seen += rows
+        stream_history.apply_history_batch(spark.createDataFrame(rows, LATEST_PRICES), i, folders)
+        assert spark_rows(folders.store.read(spark)) == spark_rows(scd2.replay(spark.createDataFrame(seen, LATEST_PRICES)))
+    with pytest.raises(Exception, match="two different rows for id 1 "):
+        stream_history.apply_history_batch(spark.createDataFrame([row(at(3, 7), 1, "F")], LATEST_PRICES), 4, folders)
+
+
 def test_stream_folder_reads_landed_files(spark):
     root = new_work_dir(spark, "test_stream_folder")
     spark.createDataFrame(golden.PRICE_ROWS, LATEST_PRICES).write.parquet(f"{root}/landed")
