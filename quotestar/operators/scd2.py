Coin history: take stored states as they are when rows arrive in order

Symptom: stream_snapshot shuffles far more than it reads, although its rows arrive in order.
Evidence: Over 2.3 million price rows it wrote 578 MB of shuffle data and read 600 MB, in 140 CPU seconds. States that were stored without repeats were grouped again twice, and both uses of the changes moved all states by coin.
Fix: Stored states are no longer grouped again, open versions are merged with the stored turning points, and both uses of the changes share one exchange. A day's end is carried only where it differs from the day's start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 760 s, shuffle 4.90 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.74 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4631 -> 2465 s, shuffle 26.39 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.35 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -130,12 +130,12 @@ def _changes(points: DataFrame, seeded: Column | None = None, key: Sequence[str]
     Within a day, every turning point but the first is a change. The first ones are compared with the state
     that the key's day before ended in, so only one row a key and day is moved.
     """
-    first = F.col("_end").isNotNull()
-    before = F.lag("_end").over(Window.partitionBy(*key).orderBy(DAY))
+    days = Window.partitionBy(*key).orderBy(DAY)
+    before = F.coalesce(F.lag("_end").over(days), F.lag("state").over(days))
     differs = ~F.col("state").eqNullSafe(F.col("_before"))
-    kept = points.where(first).withColumn("_before", before).where(differs if seeded is None else differs | seeded)
+    kept = points.where("_first").withColumn("_before", before).where(differs if seeded is None else differs | seeded)
     columns = [*key, TIME, "state"]
-    return neighbor(kept.select(columns).unionByName(points.where(~first).select(columns)), list(key), TIME, TIME, "valid_to", "next")
+    return neighbor(kept.select(columns).unionByName(points.where("not _first").select(columns)), list(key), TIME, TIME, "valid_to", "next")
 
 
 def turning_points(states: DataFrame, seeded: Column | None = None, key: Sequence[str] = (KEY,)) -> DataFrame:
@@ -152,13 +152,14 @@ def _frozen(states: DataFrame, seeded: Column | None = None, key: Sequence[str]
     """Checkpoint the turning points.
 
     They are few next to the observations, and the branches that stitch the days read them from the
-    shared checkpoint folder instead of the source. A day's first one also holds the state that the day
-    ends in, as ``_end``.
+    shared checkpoint folder instead of the source. A day's first one is marked as ``_first`` and also holds
+    the state that the day ends in, as ``_end``, if that is another one.
     """
     ensure_checkpoint_dir(states.sparkSession)
     day = Window.partitionBy(*key, DAY).orderBy(TIME)
     last = F.last("state").over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ending = states.withColumn("_end", F.when(F.lag(TIME).over(day).isNull(), last))
+    marked = states.withColumn("_first", F.lag(TIME).over(day).isNull()).withColumn("_last", last)
+    ending = marked.withColumn("_end", F.when(F.col("_first") & ~F.col("state").eqNullSafe(F.col("_last")), F.col("_last"))).drop("_last")
     return turning_points(ending, seeded, key).checkpoint(eager=True)
 
 
@@ -209,7 +210,8 @@ def advance(opened: DataFrame, observations: DataFrame,
     seeds = opened.select(
         F.col("id").alias(KEY), by_day(F.col("valid_from")).alias(DAY), F.col("valid_from").alias(TIME),
         F.struct(*[F.col(c) for c in checks]).alias("state"), F.lit(True).alias("_seed"))
-    timeline = _frozen(seeds.unionByName(new), seeded=F.col("_seed"))
+    # Keys are never NULL. Said here, it lets both uses of the changes share the states that are moved to find them.
+    timeline = _frozen(seeds.unionByName(new).where(F.col(KEY).isNotNull()), seeded=F.col("_seed"))
     return _versions(_changes(timeline, seeded=F.col("_seed")), checks).select(*HISTORY_COLUMNS)
 
 

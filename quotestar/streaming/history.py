@@ -116,14 +116,15 @@ def apply_history_batch(batch: DataFrame, batch_id: int, folders: HistoryStreamF
         states = scd2.batch_states(touched, day=F.col("day"))
     else:
         redone = None
-        states = scd2.batch_states(new)
+        states = scd2.stored_states(new)
     _flat(scd2.turning_points(states)).withColumn("whole_day", F.lit(late)).write.mode("overwrite").parquet(found)
     if late:
         known = _read_upto(spark, folders.points, batch_id).join(coins, "id", "left_semi")
         replayed = scd2.replay(_newest_points(known), states=scd2.stored_states)
         changed = opened.join(coins, "id", "left_anti").unionByName(replayed)
     else:
-        changed = scd2.advance(opened, new, dt.datetime(1, 1, 1) if applied is None else applied)
+        newest_points = spark.read.parquet(found)
+        changed = scd2.advance(opened, newest_points, dt.datetime(1, 1, 1) if applied is None else applied, states=scd2.stored_states)
     store.commit(changed, newest if applied is None else max(newest, applied), batch_id + 1, before=state, redone=redone)
     return True
 

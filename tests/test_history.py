@@ -34,6 +34,16 @@ def test_states_are_moved_once_to_compare_them_across_days(prices):
     assert plan.count("Exchange") <= 6
 
 
+def test_a_merge_of_stored_states_moves_them_twice_at_most(spark, prices):
+    """Once to find the turning points and once by coin; both uses of the changes share the latter."""
+    stored = scd2.batch_states(prices).select("id", "day", "request_time", "state.*").localCheckpoint()
+    assert scd2.turning_points(scd2.stored_states(stored))._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    merged = scd2.advance(scd2.empty_history(spark), stored, dt.datetime(1, 1, 1), states=scd2.stored_states)
+    assert _versions(merged) == Counter(golden.HISTORY)
+    merged.collect()
+    assert "ReusedExchange" in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merging_batch_by_batch_equals_replay(spark, prices):
     merged = scd2.empty_history(spark)
     applied = None
