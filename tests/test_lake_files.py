@@ -1,5 +1,6 @@
 """Lake files: landed JSON and CSV files read as rows, and the archive/CSV writers."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -133,3 +134,16 @@ def test_streamed_csv_files_equal_the_direct_load(spark, sf001):
     bad = text.where(listings.untypable(text).isNotNull() | coin_time).select("payload_id").distinct()
     assert spark_rows(stream_ingest.read_rows(spark, folders)) == spark_rows(listings.typed_rows(text.join(bad, "payload_id", "left_anti")))
     assert spark.read.parquet(folders.rejects).count() == bad.count()
+
+
+def test_exported_files_are_read_in_as_many_tasks_as_wrote_them(spark):
+    """Made-up documents, among them one id twice in different batches."""
+    rows = [(i, dt.datetime(2024, 1, 1 + i % 9, i % 24), f'a,"{i}"\r\n\u0e01') for i in range(-20, 180)] + [(5, dt.datetime(2025, 1, 1), "b")]
+    root = new_work_dir(spark, "test_read_exports")
+    docs = spark.createDataFrame(rows, "payload_id long, request_time timestamp, csv string").coalesce(2)
+    lake_files.write_csv_documents(docs, root)
+    read = lake_files.read_csv_documents(spark, root)
+    assert read.rdd.getNumPartitions() == docs.rdd.getNumPartitions()
+    assert sorted((r.payload_id, r.csv) for r in read.collect()) == sorted((i, text) for i, _, text in rows)
+    plain = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True).select("_metadata.file_path", "value")
+    assert sorted((r.path, r.csv) for r in read.collect()) == sorted((r.file_path, r.value) for r in plain.collect())
